@@ -1,0 +1,42 @@
+"""Publishing: write the staged tables, quarantine, facts and rankings to the table store."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from nomina.plans.model import NameModel
+from nomina.sources.store import TableStore
+
+
+def write_staging(model: NameModel, store: TableStore) -> dict[str, str]:
+    """Write staged forenames and surnames and the quarantine table."""
+    return {
+        "staged_forenames": store.write("staged_forenames", model.staged_forenames, sort_within=["source", "year"]),
+        "staged_surnames": store.write("staged_surnames", model.staged_surnames),
+        "rejected_rows": store.write("rejected_rows", model.rejected, partition_by=["source_table"]),
+    }
+
+
+def publish_forename_marts(model: NameModel, store: TableStore, fact: DataFrame | None = None) -> DataFrame:
+    """Replace the forename fact and rankings in full; returns the committed rankings.
+
+    The fact is written first and the rankings are computed from the written
+    copy, which cuts the lineage between the two stages.
+    """
+    fact = model.forenames if fact is None else fact
+    store.write("forenames", fact, partition_by=["country_id"], sort_within=["year", "name"])
+    written = store.read("forenames")
+    from nomina.operators.marts import forename_rankings
+
+    store.write("forename_rankings", forename_rankings(written), partition_by=["country_id"], sort_within=["year", "rank"])
+    return store.read("forename_rankings")
+
+
+def publish_surname_marts(model: NameModel, store: TableStore) -> DataFrame:
+    """Replace the surname fact and rankings in full; returns the committed rankings."""
+    from nomina.operators.marts import surname_rankings
+
+    store.write("surnames", model.surnames, partition_by=["country_id"], sort_within=["year", "name"])
+    written = store.read("surnames")
+    store.write("surname_rankings", surname_rankings(written), partition_by=["country_id"], sort_within=["year", "rank"])
+    return store.read("surname_rankings")
