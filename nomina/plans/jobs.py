@@ -405,3 +405,171 @@ def publish_surname_marts(spark, base_dir):
 
     cols = ["name", "country_id", "year", "count", "rank", "pct_of_year_total"]
     return publish(_model(spark, base_dir), TableStore(spark)).select(*cols)
+
+
+# ---------------------------------------------------------------- landing store and files
+
+
+def _landing(spark, base_dir):
+    return _model(spark, base_dir).tables.landing_files
+
+
+def _sheets(spark, base_dir):
+    return _model(spark, base_dir).tables.sheet_rows
+
+
+def discover_files(spark, base_dir, source_id: str = "ssa", pattern: str = "*"):
+    from nomina.sources import landing as L
+
+    return L.discover_files(_landing(spark, base_dir), source_id, pattern)
+
+
+def file_manifest(spark, base_dir):
+    from nomina.sources import landing as L
+
+    return L.file_manifest(_landing(spark, base_dir))
+
+
+def composite_hash(spark, base_dir):
+    from nomina.sources import landing as L
+
+    return L.composite_hash(_landing(spark, base_dir))
+
+
+def tier_status(spark, base_dir):
+    from nomina.sources import landing as L
+
+    return L.tier_status(_landing(spark, base_dir))
+
+
+def detect_changes(spark, base_dir, force: bool = False):
+    from nomina.operators import ledger
+
+    t = _model(spark, base_dir).tables
+    return ledger.detect_changes(t.landing_files, t.file_log, force)
+
+
+def header_contract(spark, base_dir):
+    from nomina.operators import ledger
+
+    return ledger.header_contract(_landing(spark, base_dir))
+
+
+def validate_files(spark, base_dir):
+    from nomina.operators import ledger
+
+    return ledger.validate_files(_landing(spark, base_dir))
+
+
+def read_mapped_csv(spark, base_dir, source_id: str = "nrs"):
+    from nomina.sources import landing as L
+
+    return L.read_mapped_csv(_landing(spark, base_dir), source_id)
+
+
+def read_headerless_year_files(spark, base_dir):
+    from nomina.sources import landing as L
+
+    return L.read_headerless_year_files(_landing(spark, base_dir))
+
+
+def read_pxstat(spark, base_dir):
+    from nomina.sources import landing as L
+
+    return L.read_pxstat(_landing(spark, base_dir)).select("path", "line_no", "statistic_label", "year", "name", "value")
+
+
+def explode_archives(spark, base_dir, pattern: str = "*"):
+    from nomina.sources import landing as L
+
+    return L.explode_archives(_landing(spark, base_dir), pattern)
+
+
+def explode_workbooks(spark, base_dir, sheet: str | None = None):
+    from nomina.sources import workbooks as W
+
+    return W.explode_workbooks(_sheets(spark, base_dir), sheet)
+
+
+def filename_attributes(spark, base_dir):
+    from nomina.sources import workbooks as W
+
+    paths = _sheets(spark, base_dir).select("path").unionByName(_landing(spark, base_dir).select("path")).distinct()
+    return W.filename_attributes(paths)
+
+
+def resolve_schema_version(spark, base_dir):
+    from nomina.sources import workbooks as W
+
+    paths = _sheets(spark, base_dir).filter(F.col("path").startswith(W.RANKED_FOLDER)).select("path").distinct()
+    return W.resolve_schema_version(paths).select("path", "source_id", "year", "version", "sheet", "skip_rows",
+                                                  "notes_before_header")
+
+
+def locate_header(spark, base_dir):
+    from nomina.sources import workbooks as W
+
+    sheets = _sheets(spark, base_dir)
+    paths = sheets.filter(F.col("path").startswith(W.RANKED_FOLDER)).select("path").distinct()
+    return W.locate_header_report(sheets, W.resolve_schema_version(paths))
+
+
+def convert_ranked_sheets(spark, base_dir):
+    from nomina.sources import converters as C
+
+    return C.convert_ranked_sheets(_sheets(spark, base_dir))
+
+
+def convert_nrs_surnames(spark, base_dir):
+    from nomina.sources import converters as C
+
+    return C.convert_nrs_surnames(_sheets(spark, base_dir))
+
+
+def unpivot_year_blocks(spark, base_dir):
+    from nomina.sources import converters as C
+
+    return C.unpivot_year_blocks(_sheets(spark, base_dir))
+
+
+def convert_england_surnames(spark, base_dir):
+    from nomina.sources import converters as C
+
+    return C.convert_england_surnames(_landing(spark, base_dir))
+
+
+def convert_nrs_forenames(spark, base_dir):
+    from nomina.sources import converters as C
+
+    return C.convert_nrs_forenames(_landing(spark, base_dir))
+
+
+def convert_census_surnames(spark, base_dir):
+    from nomina.sources import converters as C
+
+    return C.convert_census_surnames(_landing(spark, base_dir))
+
+
+def convert_pxstat_forenames(spark, base_dir):
+    from nomina.sources import converters as C
+
+    return C.convert_pxstat_forenames(_landing(spark, base_dir))
+
+
+def convert_pxstat_surnames(spark, base_dir, value_meaning: str = "rank"):
+    from nomina.sources import converters as C
+
+    return C.convert_pxstat_surnames(_landing(spark, base_dir), value_meaning)
+
+
+def convert_landing_files(spark, base_dir, write: bool = True):
+    """Convert every landed file; with `write`, also store one conformed CSV set per input file."""
+    from nomina.sources import converters as C
+    from nomina.sources.store import TableStore
+
+    out = C.convert_landing_files(_landing(spark, base_dir), _sheets(spark, base_dir))
+    if write:
+        store = TableStore(spark)
+        store.write("converted_files", out.repartition("path"), partition_by=["source_id", "path"],
+                    fmt="csv", header="true", encoding="UTF-8", escape='"')
+    return out
