@@ -573,3 +573,153 @@ def convert_landing_files(spark, base_dir, write: bool = True):
         store.write("converted_files", out.repartition("path"), partition_by=["source_id", "path"],
                     fmt="csv", header="true", encoding="UTF-8", escape='"')
     return out
+
+
+# ---------------------------------------------------------------- list pages
+
+
+def _pages(spark, base_dir):
+    return _model(spark, base_dir).tables.list_pages
+
+
+def extract_category_links(spark, base_dir):
+    from nomina.sources import pages as P
+
+    return P.extract_category_links(_pages(spark, base_dir))
+
+
+def extract_ranked_entries(spark, base_dir):
+    from nomina.sources import pages as P
+
+    return P.extract_ranked_entries(_pages(spark, base_dir)).select("page_id", "rank", "name", "count", "origin")
+
+
+def category_page_order(spark, base_dir):
+    from nomina.sources import pages as P
+
+    return P.category_page_order(spark, _pages(spark, base_dir))
+
+
+def merge_tagged_lists(spark, base_dir):
+    from nomina.sources import pages as P
+
+    return P.merge_tagged_lists(spark, _pages(spark, base_dir))
+
+
+def merge_prefer_ranked(spark, base_dir):
+    from nomina.sources import pages as P
+
+    return P.merge_prefer_ranked(spark, _pages(spark, base_dir))
+
+
+def harvest_surname_lists(spark, base_dir, write: bool = True):
+    """Both merged surname lists; with `write`, each list is also stored as CSV with a header."""
+    from nomina.sources import pages as P
+    from nomina.sources.store import TableStore
+
+    out = P.harvest_surname_lists(spark, _pages(spark, base_dir))
+    if write:
+        store = TableStore(spark)
+        for name in ("ni", "wales"):
+            store.write(f"surname_list_{name}", out.filter(F.col("list") == name).drop("list").coalesce(1), fmt="csv",
+                        header="true", encoding="UTF-8", escape='"')
+    return out
+
+
+# ---------------------------------------------------------------- user entries
+
+
+def validate_user_entries(spark, base_dir):
+    from nomina.operators import entries
+
+    return entries.validate_user_entries(_model(spark, base_dir).tables.entry_changes)
+
+
+def apply_entry_changes(spark, base_dir, write: bool = True):
+    """The snapshot after the change set; with `write`, the snapshot and the problem report are stored."""
+    from nomina.operators import entries
+    from nomina.sources.store import TableStore
+
+    t = _model(spark, base_dir).tables
+    snapshot, report = entries.apply_entry_changes(t.user_entries, t.entry_changes)
+    if write:
+        store = TableStore(spark)
+        store.write("entry_change_report", report)
+        store.write("user_entries", snapshot)
+        return store.read("user_entries")
+    return snapshot
+
+
+# ---------------------------------------------------------------- pipeline
+
+
+def run_all_sources(spark, base_dir, write: bool = True):
+    """Stage, quarantine, gate and publish every source; one report row per source."""
+    from nomina.plans import pipeline
+    from nomina.sources.store import TableStore
+
+    return pipeline.run_all_sources(spark, _model(spark, base_dir), TableStore(spark) if write else None)
+
+
+def stage_with_repeated_loads(spark, base_dir):
+    """Staged forenames from each file's current load only."""
+    from nomina.operators import staging
+    from nomina.plans import pipeline
+
+    t = _model(spark, base_dir).tables
+    return staging.stage_forenames(pipeline.current_load_rows(t.raw_forenames, t.file_log))
+
+
+def publish_excluding_failed_files(spark, base_dir, write: bool = True):
+    """Forename rankings built without the rows of files that failed the gate."""
+    from nomina.operators import marts, staging
+    from nomina.plans import pipeline
+    from nomina.sources.store import TableStore
+
+    m = _model(spark, base_dir)
+    gate = quality.gate_source_files(m.tables.file_log, m.rejected)
+    raw = pipeline.without_failed_files(m.tables.raw_forenames, gate)
+    fact = marts.forename_fact(staging.stage_forenames(raw), m.countries, m.genders, m.min_year)
+    rankings = marts.forename_rankings(fact)
+    if write:
+        store = TableStore(spark)
+        store.write("forename_rankings_gated", rankings, partition_by=["country_id"])
+        return store.read("forename_rankings_gated").select(*rankings.columns)
+    return rankings
+
+
+def ingest_landing_files(spark, base_dir, force: bool = False, write: bool = True):
+    """Load changed sources' validated CSVs with lineage and ledger rows; unchanged sources are skipped."""
+    from nomina.plans import pipeline
+    from nomina.sources.store import TableStore
+
+    t = _model(spark, base_dir).tables
+    out = pipeline.ingest_landing_files(spark, t.landing_files, t.file_log, TableStore(spark) if write else None, force)
+    return out.select("source_id", "filename", "file_hash", "file_size_bytes", "status", "row_count", "forced", "error_message")
+
+
+def list_dimensions(spark, base_dir):
+    """Countries and genders as one list (seeded when a table is missing or empty)."""
+    m = _model(spark, base_dir)
+    c = m.countries.select(F.lit("country").alias("kind"), F.col("country_id").alias("id"),
+                           F.coalesce("subdivision_code", "iso_alpha2").alias("code"), F.col("name").alias("label"), "population")
+    g = m.genders.select(F.lit("gender").alias("kind"), F.col("gender_id").alias("id"), "code", "label",
+                         F.lit(None).cast("bigint").alias("population"))
+    return c.unionByName(g)
+
+
+def custom_converter(spark, base_dir, source_id: str = "england"):
+    """A user converter registered for a source, applied to its landed files in place of the built-in one.
+
+    The example converter registered here reads England surname CSVs of every tier.
+    """
+    from nomina.sources import converters as C
+    from nomina.sources import landing as L
+
+    def every_tier(files):
+        rows = L.read_mapped_csv(files, source_id, {"Surname": "name", "Count": "count"},
+                                 tiers=("raw", "archived", "converted", "validated", "done", "rejected"), columns=("name", "count"))
+        return rows.withColumn("source_id", F.lit(source_id))
+
+    converter = C.custom_converter(source_id) or every_tier
+    return C.apply_custom_converter(_landing(spark, base_dir), source_id, converter)

@@ -35,9 +35,14 @@ class TableStore:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None, fmt: str = "parquet", **options) -> str:
-        """Write `df` as a new version of table `name` and commit it; returns the version path."""
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+              sort_within: list[str] | None = None, fmt: str = "parquet", fingerprint: str | None = None,
+              **options) -> str:
+        """Write `df` as a new version of table `name` and commit it; returns the version path.
+
+        A `fingerprint` is kept at the end of the version name so a later run
+        can tell that this input was already processed.
+        """
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + (fingerprint or uuid.uuid4().hex[:8])
         path = f"{self.root}/{name}/v={version}"
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer = out.write.mode("errorifexists").format(fmt).options(**options)
