@@ -42,8 +42,9 @@ def _place_columns(source_id: Column) -> tuple[Column, Column]:
 
 
 def _year_in_range(year: Column) -> Column:
+    """A whole number from 1 to 9999 (surrounding spaces allowed); never NULL."""
     value = parse_whole_number(year)
-    return value.between(1, 9999)
+    return F.coalesce(value.between(1, 9999), F.lit(False))
 
 
 def _optional_whole(text: Column) -> Column:
