@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nomina import config
-from nomina.session import broadcast_if_small
 
 
 def source_registry(spark: SparkSession, sources: Sequence[str] = config.ALL_SOURCES) -> DataFrame:
@@ -204,7 +203,7 @@ def check_member_present(spark: SparkSession, fact: DataFrame, countries: DataFr
     present = fact.select("country_id").distinct().join(
         countries.select("country_id", "subdivision_code"), "country_id"
     ).select("subdivision_code")
-    return required.join(broadcast_if_small(present), "subdivision_code", "left_anti")
+    return required.join(present, "subdivision_code", "left_anti")
 
 
 # ---------------------------------------------------------------- file gate
@@ -213,7 +212,7 @@ def check_member_present(spark: SparkSession, fact: DataFrame, countries: DataFr
 def latest_batch(file_log: DataFrame) -> DataFrame:
     """Ledger rows of each source's latest batch (greatest started_at), any status."""
     latest = file_log.groupBy("source_id").agg(F.max("started_at").alias("started_at"))
-    return file_log.join(broadcast_if_small(latest), ["source_id", "started_at"], "left_semi")
+    return file_log.join(latest, ["source_id", "started_at"], "left_semi")
 
 
 def gate_source_files(file_log: DataFrame, rejected: DataFrame, thresholds: dict | None = None,

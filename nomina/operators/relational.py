@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nomina.session import broadcast_if_small
 
 
 def year_int(col: str = "year") -> Column:
@@ -42,13 +41,13 @@ def latest_period(df: DataFrame, keys: Sequence[str], period: str = "year") -> D
     back with a left semi join; no window has to gather a whole country.
     """
     latest = df.groupBy(*keys).agg(F.max(period).alias(period))
-    return df.join(broadcast_if_small(latest), [*keys, period], "left_semi")
+    return df.join(latest, [*keys, period], "left_semi")
 
 
 def multi_period_only(df: DataFrame, key: str = "country_id", period: str = "year") -> DataFrame:
     """Rows of groups (countries by default) covering more than one distinct period."""
     covered = df.groupBy(key).agg(F.count_distinct(period).alias("_periods")).filter(F.col("_periods") > 1).select(key)
-    return df.join(broadcast_if_small(covered), key, "left_semi")
+    return df.join(covered, key, "left_semi")
 
 
 def previous_in_series(df: DataFrame, keys: Sequence[str], order: str = "year",

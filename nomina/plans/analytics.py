@@ -21,7 +21,6 @@ from nomina.operators.relational import (
     with_gender_labels,
     year_int,
 )
-from nomina.session import broadcast_if_small
 
 LETTERS = [chr(c) for c in range(ord("A"), ord("Z") + 1)]
 
@@ -149,7 +148,7 @@ def gender_neutral_names(fact: DataFrame, countries: DataFrame, genders: DataFra
     )
     births = latest.groupBy("country_id", "year").agg(F.sum("count").alias("_births"))
     m, f = F.col("male_count"), F.col("female_count")
-    scored = per_name.join(broadcast_if_small(births), ["country_id", "year"]).select(
+    scored = per_name.join(births, ["country_id", "year"]).select(
         "name", "country_id", "male_count", "female_count",
         (m + f).alias("total_count"),
         share_pct(m + f, F.col("_births"), 4).alias("pct_of_births"),
@@ -325,7 +324,7 @@ def forename_share_series(fact: DataFrame, countries: DataFrame, genders: DataFr
 def top_name_share(rankings: DataFrame, fact: DataFrame, countries: DataFrame, genders: DataFrame) -> DataFrame:
     """Every rank-1 forename (ties included) of countries covering more than one year."""
     multi = fact.groupBy("country_id").agg(F.count_distinct("year").alias("_y")).filter(F.col("_y") > 1).select("country_id")
-    tops = rankings.filter(F.col("rank") == 1).join(broadcast_if_small(multi), "country_id", "left_semi")
+    tops = rankings.filter(F.col("rank") == 1).join(multi, "country_id", "left_semi")
     labelled = with_gender_labels(with_country_labels(tops, countries), genders)
     return labelled.select(
         F.col("name").alias("top_name"), year_int().alias("year"), F.col("pct_of_year_total").alias("top_name_pct"),
@@ -337,7 +336,7 @@ def saved_top_forenames(rankings: DataFrame, countries: DataFrame, genders: Data
                         top_k: int = 10) -> DataFrame:
     """The top forenames of one country's latest year, both genders together."""
     ids = countries.filter(F.col("iso_alpha2") == country).select("country_id")
-    rows = rankings.join(broadcast_if_small(ids), "country_id", "left_semi")
+    rows = rankings.join(ids, "country_id", "left_semi")
     latest_year = rows.select(F.max("year")).scalar()
     latest = rows.filter(F.col("year") == latest_year)
     labelled = with_gender_labels(latest, genders)
@@ -350,7 +349,7 @@ def saved_name_history(fact: DataFrame, countries: DataFrame, genders: DataFrame
                        country: str = "US") -> DataFrame:
     """Yearly counts of one exact forename in one country, by gender."""
     ids = countries.filter(F.col("iso_alpha2") == country).select("country_id")
-    rows = fact.filter(F.col("name") == name).join(broadcast_if_small(ids), "country_id", "left_semi")
+    rows = fact.filter(F.col("name") == name).join(ids, "country_id", "left_semi")
     return with_gender_labels(rows, genders).select(year_int().alias("year"), "gender", "count").orderBy("year", "gender")
 
 

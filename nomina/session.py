@@ -55,6 +55,25 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+_BOUNDED_COUNTS: dict[tuple, int] = {}
+
+
+def bounded_count(df: DataFrame, limit: int) -> int:
+    """min(rows, limit + 1), read once per set of stored input files."""
+    files = tuple(sorted(df.inputFiles()))
+    key = (files, limit)
+    if files and key in _BOUNDED_COUNTS:
+        return _BOUNDED_COUNTS[key]
+    n = df.limit(limit + 1).count()
+    if files:
+        _BOUNDED_COUNTS[key] = n
+    return n
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only for a side proven to be small; otherwise let the planner choose."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    """Hint a broadcast for a stored table proven to hold at most `max_rows` rows.
+
+    The row count is taken once per set of input files. Larger tables are
+    returned unhinted and the planner chooses the join.
+    """
+    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df

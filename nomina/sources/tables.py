@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from nomina import config
-from nomina.session import broadcast_if_small
+from nomina.session import DIMENSION_BROADCAST_ROWS, bounded_count, broadcast_if_small
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -87,7 +87,7 @@ class Tables:
     def _dimension(self, name: str, schema: T.StructType, seed) -> DataFrame:
         if self.has_table(name):
             df = self.table(name).select(*schema.fieldNames())
-            if not df.isEmpty():
+            if bounded_count(df, DIMENSION_BROADCAST_ROWS) > 0:
                 return broadcast_if_small(df)
         return self.spark.createDataFrame(list(seed), schema)
 
