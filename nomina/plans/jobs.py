@@ -723,3 +723,20 @@ def custom_converter(spark, base_dir, source_id: str = "england"):
 
     converter = C.custom_converter(source_id) or every_tier
     return C.apply_custom_converter(_landing(spark, base_dir), source_id, converter)
+
+
+def stream_entry_changes(spark, base_dir):
+    """Run the entry-change stream over the change table to the end of its input; returns the snapshot."""
+    from nomina.sources.store import TableStore
+    from nomina.streaming.entries import current_entries, maintain_entries
+
+    t = _model(spark, base_dir).tables
+    store = TableStore(spark)
+    query = maintain_entries(spark, t.user_entries, t.base_dir, store, file_glob="entry_changes.parquet")
+    query.awaitTermination()
+    out = current_entries(store)
+    if out is None:
+        from nomina.operators.entries import apply_entry_changes
+
+        out, _ = apply_entry_changes(t.user_entries, t.entry_changes.limit(0))
+    return out
