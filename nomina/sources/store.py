@@ -9,14 +9,16 @@ readable data, and a rerun after a lost executor just writes a new version.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nomina.session import warehouse_root
 
-COMMIT_SCHEMA = "table_name string, version string, path string, rows bigint, committed_at timestamp"
+COMMIT_SCHEMA = "table_name string, version string, path string, rows bigint, committed_at timestamp, schema_json string"
 
 
 class TableStore:
@@ -49,20 +51,29 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        rows = self.spark.read.format(fmt).options(**options).load(path).count() if fmt == "parquet" else None
+        schema = df.schema
+        rows = self.spark.read.schema(schema).format(fmt).options(**options).load(path).count() if fmt == "parquet" else None
         commit = self.spark.createDataFrame(
-            [(name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
+            [(name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), schema.json())], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commit_log)
         return path
 
-    def current_path(self, name: str) -> str | None:
+    def current(self, name: str):
+        """The commit row of the latest version of a table, or None."""
         latest = (
             self.commits().filter(F.col("table_name") == name)
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("path").limit(1).collect()
+            .orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("path", "schema_json").limit(1).collect()
         )
-        return latest[0]["path"] if latest else None
+        return latest[0] if latest else None
+
+    def current_path(self, name: str) -> str | None:
+        row = self.current(name)
+        return None if row is None else row["path"]
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
-        path = self.current_path(name)
-        return None if path is None else self.spark.read.format(fmt).load(path)
+        """The latest committed version, read with the schema it was written with (so empty tables read too)."""
+        row = self.current(name)
+        if row is None:
+            return None
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(row["schema_json"]))).format(fmt).load(row["path"])
