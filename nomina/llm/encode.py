@@ -34,6 +34,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self.most_id = max(self._tokenizer.get_vocab().values(), default=0)
         words = ["One", "two,", "3rd", "it's", "(é)"]
         alone = [i for w in words for i in self._whole([w])[0]]
         self._marker = self._whole([_MARK])[0]

@@ -2,8 +2,9 @@
 
 A corpus is a folder of shards in ascending doc_id order. Shard `<name>` is two files:
 
-* `<name>.ids`: the ids of its documents in a row, unsigned 32-bit little-endian, nothing else;
-* `<name>.npz`: numpy arrays `doc_ids` (in order; -2**63 stands for null), `ends` (where each
+* `<name>.ids`: the ids of its documents in a row, unsigned little-endian, nothing else; each takes
+  two bytes where all ids of the vocabulary fit, else four;
+* `<name>.npz`: numpy arrays `width` (bytes of an id), `doc_ids` (in order; -2**63 stands for null), `ends` (where each
   document's ids end, counted in ids) and the index: `bits` and `level_sizes` are the levels of a
   minimal perfect hash function, `places` and `fingerprints` hold, for each of its values, which
   document of the shard it is and 32 more bits of the key's hash, by which absent keys are told.
@@ -75,7 +76,7 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mix(keys ^ np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _index(doc_ids: np.ndarray, ends: np.ndarray) -> bytes:
+def _index(doc_ids: np.ndarray, ends: np.ndarray, width: int) -> bytes:
     """The .npz file of a shard; a repeated key leads to its first document."""
     keys, first = np.unique(doc_ids, return_index=True)
     keys, first = keys[keys != NO_KEY].view(np.uint64), first[keys != NO_KEY]
@@ -84,7 +85,7 @@ def _index(doc_ids: np.ndarray, ends: np.ndarray) -> bytes:
     places, fingerprints = np.zeros(len(keys), np.uint32), np.zeros(len(keys), np.uint32)
     places[numbers], fingerprints[numbers] = first, _fingerprints(keys)
     out = io.BytesIO()
-    np.savez(out, doc_ids=doc_ids, ends=ends, bits=np.packbits(hashing.bits), level_sizes=hashing.level_sizes, places=places, fingerprints=fingerprints)
+    np.savez(out, width=width, doc_ids=doc_ids, ends=ends, bits=np.packbits(hashing.bits), level_sizes=hashing.level_sizes, places=places, fingerprints=fingerprints)
     return out.getvalue()
 
 
@@ -99,6 +100,7 @@ class Shard:
         self._places, self._fingerprints = arrays["places"], arrays["fingerprints"]
         sizes = arrays["level_sizes"]
         self._hashing = PerfectHash(np.unpackbits(arrays["bits"], count=int(sizes.sum())).astype(bool), sizes)
+        self._width = int(arrays["width"])
         self._ids = store.open_input_file(f"{path}.ids")
 
     def find(self, doc_ids: np.ndarray) -> np.ndarray:
@@ -115,7 +117,8 @@ class Shard:
         """Ids of the document at `place`, or of all from there to before `until`."""
         begin = int(self.ends[place - 1]) if place else 0
         end = int(self.ends[(until or place + 1) - 1])
-        return np.frombuffer(self._ids.read_at(4 * (end - begin), 4 * begin), dtype="<u4")
+        data = self._ids.read_at(self._width * (end - begin), self._width * begin)
+        return np.frombuffer(data, dtype=f"<u{self._width}").astype("<u4")
 
 
 def _shard_writer(folder: str, tokenizer: str, end_id: int):
@@ -125,11 +128,12 @@ def _shard_writer(folder: str, tokenizer: str, end_id: int):
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         doc_ids, sizes, out = [], [], None
+        width = 2 if max(encoder(tokenizer).most_id, end_id) < 1 << 16 else 4
         for whole in batches:
             for batch in slices(whole, "text"):
                 out = out or store.open_output_stream(f"{path}/{name}.ids")
                 ids, offsets = encoder(tokenizer).encode(batch.column("text"))
-                out.write(np.insert(ids, offsets[1:], end_id).astype("<u4").tobytes())
+                out.write(np.insert(ids, offsets[1:], end_id).astype(f"<u{width}").tobytes())
                 doc_ids.append(np.asarray(batch.column("doc_id").fill_null(NO_KEY)))
                 sizes.append(np.diff(offsets) + 1)
         if out is None:
@@ -137,7 +141,7 @@ def _shard_writer(folder: str, tokenizer: str, end_id: int):
         out.close()
         keys, ends = np.concatenate(doc_ids), np.cumsum(np.concatenate(sizes))
         with store.open_output_stream(f"{path}/{name}.npz") as f:
-            f.write(_index(keys, ends))
+            f.write(_index(keys, ends, width))
         row = {"shard": task.partitionId(), "name": name, "first_doc": int(keys[0]), "last_doc": int(keys[-1]), "n_docs": len(keys), "n_ids": int(ends[-1])}
         yield pa.RecordBatch.from_pylist([row])
 
