@@ -43,9 +43,9 @@ def validate_user_entries(changes: DataFrame) -> DataFrame:
 
 
 def _as_entry(changes: DataFrame) -> DataFrame:
-    """Request rows as entry rows: a NULL name_type is a forename and the year is 1 January."""
+    """Request rows as entry rows: a created entry without a name_type is a forename, and the year is 1 January."""
     return changes.select(
-        "id", "name", F.coalesce(F.col("name_type"), F.lit("forename")).alias("name_type"), "country_code", "gender_code",
+        "id", "name", F.when((F.col("op") == "create") & F.col("name_type").isNull(), "forename").otherwise(F.col("name_type")).alias("name_type"), "country_code", "gender_code",
         F.when(F.col("year").isNotNull(), F.make_date(F.col("year"), F.lit(1), F.lit(1))).alias("year"),
         "count", "notes",
     )

@@ -74,18 +74,28 @@ def surname_fact(staged: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def rank_within(fact: DataFrame, group: list[str]) -> DataFrame:
-    """Add rank (ties share a rank and leave gaps) and pct_of_year_total within `group`.
+    """Add rank (ties share a rank and leave gaps), names_tied and pct_of_year_total within `group`.
 
-    Both windows share one partitioning, so the plan shuffles once.
+    Names are first counted by their count. Ranks and totals come from that histogram, which stays
+    small where a group has very many names, and are joined back; no group is ordered name by name.
     """
-    ordered = Window.partitionBy(*group).orderBy(F.col("count").desc())
-    whole = Window.partitionBy(*group)
-    total = F.sum("count").over(whole)
-    return fact.select(
-        "*",
-        F.rank().over(ordered).cast("int").alias("rank"),
-        share_pct(F.col("count"), total, 4).alias("pct_of_year_total"),
-    )
+    histogram = fact.groupBy(*group, "count").agg(F.count("*").alias("names_tied"))
+    larger = Window.partitionBy(*group).orderBy(F.col("count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum(F.col("count") * F.col("names_tied")).over(Window.partitionBy(*group))
+    ranks = histogram.select(*group, "count", (F.coalesce(F.sum("names_tied").over(larger), F.lit(0)) + 1).cast("int").alias("rank"), "names_tied",
+                             share_pct(F.col("count"), total, 4).alias("pct_of_year_total"))
+    return fact.join(ranks, [*group, "count"])
+
+
+def rank_registered_names(register: DataFrame) -> DataFrame:
+    """Rank register names by count within their year, gender and country, however large the group.
+
+    Rows with a missing value or a count below 1 are left out; the rest are summed by name.
+    """
+    group = ["year", "gender_code", "country_code"]
+    counted = register.dropna(subset=[*group, "name", "count"]).filter(F.col("count") >= 1)
+    fact = counted.groupBy(*group, "name").agg(F.sum("count").cast("bigint").alias("count"))
+    return rank_within(fact, group).select(*group, "name", "count", "rank", "names_tied", "pct_of_year_total")
 
 
 def forename_rankings(fact: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ source registry so that empty sources show up as zeros.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +49,13 @@ def check_raw_tables_not_empty(spark: SparkSession, raw_forenames: DataFrame, ra
     return raw_source_counts(spark, raw_forenames, raw_surnames).filter(F.col("row_count") == 0).select("source", "row_count")
 
 
+def check_not_empty(tables: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Count names that are empty or hold only spaces, by table and place; no row means that the check passes."""
+    parts = [df.filter(F.trim("name") == "").groupBy("iso_alpha2", "country_subdivision").agg(F.count("*").alias("blank_count")).select(
+        F.lit(table).alias("table_name"), "iso_alpha2", "country_subdivision", "blank_count") for table, df in tables]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_row_counts(spark: SparkSession, raw_forenames: DataFrame, raw_surnames: DataFrame,
                      forenames: DataFrame | None, surnames: DataFrame | None) -> DataFrame:
     """Row counts of the 13 raw source tables and the two facts; an unreadable fact counts 0."""

@@ -314,8 +314,9 @@ def year_coverage(fact: DataFrame, countries: DataFrame) -> DataFrame:
 def forename_share_series(fact: DataFrame, countries: DataFrame, genders: DataFrame) -> DataFrame:
     """Yearly share of births of every forename, for countries covering more than one year."""
     rows = multi_period_only(fact)
-    total = F.sum("count").over(Window.partitionBy("country_id", "gender_id", "year"))
-    shared = rows.select("*", share_pct(F.col("count"), total, 4).alias("pct_of_year_total"))
+    group = ["country_id", "gender_id", "year"]
+    totals = rows.groupBy(*group).agg(F.sum("count").alias("_total"))
+    shared = rows.join(totals, group).withColumn("pct_of_year_total", share_pct(F.col("count"), F.col("_total"), 4))
     labelled = with_gender_labels(with_country_labels(shared, countries), genders)
     return labelled.select("name", year_int().alias("year"), "count", "pct_of_year_total",
                            "country", "country_code", "gender")

@@ -282,7 +282,24 @@ def check_raw_tables_not_empty(spark, base_dir):
 
 def table_row_counts(spark, base_dir):
     m = _model(spark, base_dir)
-    return quality.table_row_counts(spark, m.tables.raw_forenames, m.tables.raw_surnames, m.forenames, m.surnames)
+    fore, sur = (m.tables.has_table(name) for name in ("raw_forenames", "raw_surnames"))
+    none = spark.createDataFrame([], "source_id string")
+    return quality.table_row_counts(spark, m.tables.raw_forenames if fore else none, m.tables.raw_surnames if sur else none,
+                                    m.forenames if fore else None, m.surnames if sur else None)
+
+
+def check_not_empty(spark, base_dir):
+    """Blank names in the staged tables, by place."""
+    m = _model(spark, base_dir)
+    return quality.check_not_empty([("staged_forenames", m.staged_forenames), ("staged_surnames", m.staged_surnames)])
+
+
+def rank_by_histogram(spark, base_dir):
+    """Ranks of register names within their year, gender and country."""
+    from nomina.operators.marts import rank_registered_names
+    from nomina.sources.tables import read_table
+
+    return rank_registered_names(read_table(spark, base_dir, "register_names"))
 
 
 def source_scorecard(spark, base_dir):
@@ -364,7 +381,7 @@ def check_positive_counts(spark, base_dir):
 
 
 def check_year_bounds(spark, base_dir, as_of: str = config.DEFAULT_AS_OF, min_year: int = config.MIN_FORENAME_YEAR):
-    m = _model(spark, base_dir, as_of=as_of, min_year=min_year)
+    m = _model(spark, base_dir, as_of=as_of)
     as_of_year = F.year(F.lit(as_of).cast("date"))
     y = F.year("year").cast("int")
     parts = []
@@ -727,11 +744,15 @@ def custom_converter(spark, base_dir, source_id: str = "england"):
 
 def stream_entry_changes(spark, base_dir):
     """Run the entry-change stream over the change table to the end of its input; returns the snapshot."""
+    import hashlib
+
+    from nomina.session import warehouse_root
     from nomina.sources.store import TableStore
     from nomina.streaming.entries import current_entries, maintain_entries
 
     t = _model(spark, base_dir).tables
-    store = TableStore(spark)
+    # Each input has its own store, so that streams over different folders don't mix.
+    store = TableStore(spark, f"{warehouse_root(spark)}/entries-{hashlib.sha256(t.base_dir.encode()).hexdigest()[:12]}")
     query = maintain_entries(spark, t.user_entries, t.base_dir, store, file_glob="entry_changes.parquet")
     query.awaitTermination()
     out = current_entries(store)

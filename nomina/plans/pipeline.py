@@ -8,6 +8,8 @@ the staged and the rejected halves are taken from that one evaluation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +65,9 @@ def run_all_sources(spark: SparkSession, model: NameModel, store: TableStore | N
         return report
 
     fingerprint = input_fingerprint(tables)
-    done = store.commits().filter((F.col("table_name") == "run_report") & (F.col("version").endswith(fingerprint)))
-    if not done.isEmpty():
-        return store.read("run_report")
+    done = store.read("run_report", fingerprint=fingerprint)
+    if done is not None:
+        return done
 
     staged_fore = staging.dedupe_forenames(staging.staged_forename_rows(fore))
     staged_sur = staging.dedupe_surnames(staging.staged_surname_rows(sur))
@@ -75,8 +77,11 @@ def run_all_sources(spark: SparkSession, model: NameModel, store: TableStore | N
     store.write("gate_routing", gate.withColumn("routed_at", F.current_timestamp()))
     # Sources whose latest files all failed keep their previous marts.
     blocked = gate.filter(F.col("source_verdict") == 1).select("source_id").distinct()
-    pub_fore = staging.dedupe_forenames(staging.staged_forename_rows(fore.join(blocked, "source_id", "left_anti")))
-    pub_sur = staging.dedupe_surnames(staging.staged_surname_rows(sur.join(blocked, "source_id", "left_anti")))
+    for name, evaluated, accepted in (("accepted_forenames", fore, staging.staged_forename_rows), ("accepted_surnames", sur, staging.staged_surname_rows)):
+        rows = evaluated.join(blocked, "source_id", "left_anti")
+        store.write(name, _replace_sources(store.read(name), accepted(rows), blocked))
+    pub_fore = staging.dedupe_forenames(store.read("accepted_forenames"))
+    pub_sur = staging.dedupe_surnames(store.read("accepted_surnames"))
     from nomina.operators.marts import forename_rankings, surname_rankings
 
     store.write("forenames", forename_fact(pub_fore, model.countries, model.genders, model.min_year), partition_by=["country_id"])
@@ -91,16 +96,25 @@ def run_all_sources(spark: SparkSession, model: NameModel, store: TableStore | N
     store.write("run_report", report, fingerprint=fingerprint)
     fore.unpersist()
     sur.unpersist()
-    return store.read("run_report")
+    return store.read("run_report", fingerprint=fingerprint)
+
+
+def _replace_sources(before: DataFrame | None, new: DataFrame, kept: DataFrame) -> DataFrame:
+    """`new` rows, and the rows that the sources in `kept` had before."""
+    return new if before is None else new.unionByName(before.join(kept, "source_id", "left_semi"))
 
 
 def input_fingerprint(tables) -> str:
-    """A digest of the input tables' files (names, sizes and modification times)."""
+    """A digest of the input tables' files: names, sizes and modification times."""
     import hashlib
 
+    context = tables.spark.sparkContext
     parts = []
     for name in ("raw_forenames", "raw_surnames", "file_log", "countries", "genders"):
-        parts += sorted(tables.table(name).inputFiles())
+        for file in sorted(tables.table(name).inputFiles()) if tables.has_table(name) else []:
+            path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(file))
+            status = path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path)
+            parts.append(f"{file}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -119,13 +133,19 @@ def ingest_landing_files(spark: SparkSession, landing: DataFrame, file_log: Data
     plan = ledger.plan_load(landing, ledger_rows, force)
     if store is None:
         return plan.drop("path")
-    started = F.current_timestamp()
+    if plan.isEmpty():
+        return plan.drop("path")
+    started = F.lit(dt.datetime.now(dt.timezone.utc))  # a fixed time, so that lost and repeated tasks give the same ids
     batch = plan.withColumn("started_at", started).withColumn(
         "id", F.abs(F.xxhash64("source_id", "filename", "file_hash", F.col("started_at").cast("string")))).persist()
     raw = ledger.raw_batch_rows(landing, batch.withColumnRenamed("id", "file_log_id")).withColumn("_loaded_at", started)
-    store.write("raw_landed", raw, partition_by=["source_id"])
+    # A loaded source's rows replace its earlier ones; all others stay as they were.
+    loaded = batch.filter(F.col("status") == "success").select("source_id").distinct()
+    landed = store.read("raw_landed")
+    store.write("raw_landed", raw if landed is None else raw.unionByName(landed.join(loaded, "source_id", "left_anti")), partition_by=["source_id"])
     entries = batch.select("id", "source_id", "filename", "file_hash", "file_size_bytes", "status", "row_count",
                            "error_message", "forced", "started_at", F.current_timestamp().alias("completed_at"))
-    store.write("file_log_appended", entries)
+    earlier = store.read("file_log_appended")
+    store.write("file_log_appended", entries if earlier is None else earlier.unionByName(entries))
     out = batch.drop("path", "id", "started_at")
     return out

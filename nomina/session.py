@@ -10,18 +10,19 @@ WAREHOUSE_CONF = "spark.nomina.warehouse"
 DIMENSION_BROADCAST_ROWS = 100_000
 
 
-def build_session(master: str = "local[*]", app_name: str = "nomina", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str = "local[*]", app_name: str = "nomina", shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings the library assumes: UTC, AQE on, no web UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:  # else the cluster's own value holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,15 +29,15 @@ _ARROW_SCHEMA = pa.schema([
 
 
 def zip_members(blob: bytes) -> Iterator[tuple[str, str, bytes]]:
-    """(base name, member path, content) of each non-directory member; nothing for an unreadable archive."""
+    """(base name, member path, content) of each non-directory member; nothing for an archive with an unreadable member."""
     try:
         with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-            for info in zf.infolist():
-                if info.is_dir() or info.filename.endswith("/"):
-                    continue
-                yield info.filename.rsplit("/", 1)[-1], info.filename, zf.read(info)
-    except (zipfile.BadZipFile, OSError, EOFError, NotImplementedError, RuntimeError):
+            files = [info.filename for info in zf.infolist() if not info.filename.endswith("/")]
+            contents = [zf.read(name) for name in files]
+    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError):
         return
+    for name, content in zip(files, contents):
+        yield name.rsplit("/", 1)[-1], name, content
 
 
 def expand_zip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -148,9 +148,9 @@ def convert_pxstat_surnames(files: DataFrame, value_meaning: str = "rank") -> Da
 def landed_csv_files(landing: DataFrame, tiers=("raw", "archived")) -> DataFrame:
     """CSV files of the given tiers plus CSV members of ZIP archives (path stays the archive's)."""
     base = landing.filter(F.col("tier").isin(*tiers))
-    direct = base.filter(F.col("path").endswith(".csv")).select("source_id", "path", "tier", "content")
+    direct = base.filter(F.col("path").endswith(".csv")).select("source_id", "path", "tier", "content", F.lit(None).cast("string").alias("member"))
     members = L.archive_members(base).filter(F.col("member").endswith(".csv")).select(
-        "source_id", F.col("archive_path").alias("path"), "tier", "content")
+        "source_id", F.col("archive_path").alias("path"), "tier", "content", "member")
     return direct.unionByName(members)
 
 

@@ -29,7 +29,7 @@ def file_name(path: Column) -> Column:
 
 def glob_to_regex(pattern: str) -> str:
     """A case-sensitive anchored regex for a glob with * and ? wildcards."""
-    return r"\A" + fnmatch.translate(pattern).removeprefix("(?s:").removesuffix(r")\Z") + r"\z"
+    return r"\A" + fnmatch.translate(pattern.replace("[", "[[]")).removeprefix("(?s:").removesuffix(r")\Z") + r"\z"
 
 
 def file_table(landing: DataFrame) -> DataFrame:
@@ -157,11 +157,17 @@ FORENAME_COLUMNS = ("name", "sex", "count", "rank", "year")
 NRS_FORENAME_MAP = {"Year": "year", "Sex": "sex", "Name": "name", "Number": "count", "Rank": "rank"}
 
 
+def is_csv(files: DataFrame) -> Column:
+    """Whether a file is a CSV, by the name of the archive member where it is one."""
+    name = F.coalesce("member", "path") if "member" in files.columns else F.col("path")
+    return name.endswith(".csv")
+
+
 def read_mapped_csv(landing: DataFrame, source_id: str, mapping: Mapping[str, str] | None = None,
                     tiers: Sequence[str] = ("raw", "archived"), columns: Sequence[str] = FORENAME_COLUMNS) -> DataFrame:
     """CSV files of one source with columns bound by each file's own header names."""
     mapping = dict(NRS_FORENAME_MAP if mapping is None else mapping)
-    files = landing.filter((F.col("source_id") == source_id) & F.col("tier").isin(*tiers) & F.col("path").endswith(".csv"))
+    files = landing.filter((F.col("source_id") == source_id) & F.col("tier").isin(*tiers) & is_csv(landing))
     records = csv_records(files)
     by_column = {out: header for header, out in mapping.items()}
     cols = [field(by_column[c]).alias(c) if c in by_column else F.lit(None).cast("string").alias(c) for c in columns]
@@ -191,7 +197,7 @@ PXSTAT_SOURCES = ("cso_boys", "cso_girls", "cso_surnames")
 
 def read_pxstat(landing: DataFrame, sources: Sequence[str] = PXSTAT_SOURCES) -> DataFrame:
     """Statistical-office CSVs: statistic label, year, name and value found by trimmed header name."""
-    files = landing.filter(F.col("source_id").isin(*sources) & F.col("path").endswith(".csv"))
+    files = landing.filter(F.col("source_id").isin(*sources) & is_csv(landing))
     recs = csv_records(files)
     h = F.col("header")
     name_pos = F.array_position(

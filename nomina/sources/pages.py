@@ -18,18 +18,19 @@ CATEGORY_TAGS = ("anglicised", "irish_origin", "welsh")
 RANKED_TAG = "eaw_top250"
 DEFAULT_HOST = "https://names-wiki.example.org"
 
-# The member block: from the first <div id="mw-pages"> to the third closing </div> after it.
-MEMBER_BLOCK = r'(?s)<div id="mw-pages".*?</div>\s*</div>\s*</div>'
+MEMBER_BLOCK_ID = 'id="mw-pages"'
 MEMBER_LINK = r"(?s)<li><a[^>]*>(.*?)</a>"
 RANKED_ENTRY = r"(?s)<dd>\s*[0-9]+\..*?</dd>"
-NEXT_LINK = r'<a[^>]*href="([^"]*)"[^>]*>next page</a>'
+ANY_LINK = r"<a\s([^>]*)>([^<]*)"
 
 
 def extract_category_links(pages: DataFrame, tags: Sequence[str] = CATEGORY_TAGS,
-                           block_pattern: str = MEMBER_BLOCK) -> DataFrame:
+                           block_id: str = MEMBER_BLOCK_ID) -> DataFrame:
     """Link texts of the member block of each category page, in page order, entities kept."""
     rows = pages.filter(F.col("list_tag").isin(*tags))
-    block = F.regexp_extract(F.col("html"), block_pattern, 0)
+    # The member block ends at the third closing div after its id.
+    begin = F.instr("html", block_id)
+    block = F.when(begin > 0, F.substring_index(F.col("html").substr(begin, F.length("html")), "</div>", 3))
     links = F.regexp_extract_all(block, F.lit(MEMBER_LINK), 1)
     return rows.select("page_id", F.posexplode(links).alias("_pos", "text")).select(
         "page_id", (F.col("_pos") + 1).cast("int").alias("position"), "text")
@@ -51,7 +52,10 @@ def extract_ranked_entries(pages: DataFrame, tag: str = RANKED_TAG) -> DataFrame
 
 def next_page_url(html: Column, host: str = DEFAULT_HOST) -> Column:
     """The decoded href of the first 'next page' link, host-prefixed when rooted; NULL when absent."""
-    href = F.replace(F.regexp_extract(html, NEXT_LINK, 1), F.lit("&amp;"), F.lit("&"))
+    labels = F.regexp_extract_all(html, F.lit(ANY_LINK), 2)
+    place = F.array_position(labels, "next page").cast("int")
+    attributes = F.when(place > 0, F.try_element_at(F.regexp_extract_all(html, F.lit(ANY_LINK), 1), place))
+    href = F.coalesce(F.replace(F.regexp_extract(attributes, 'href="([^"]*)"', 1), F.lit("&amp;"), F.lit("&")), F.lit(""))
     return F.when(href == "", F.lit(None)).when(href.startswith("/"), F.concat(F.lit(host), href)).otherwise(href)
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,9 @@ class TableStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
@@ -59,10 +62,10 @@ class TableStore:
         commit.coalesce(1).write.mode("append").parquet(self.commit_log)
         return path
 
-    def current(self, name: str):
-        """The commit row of the latest version of a table, or None."""
+    def current(self, name: str, fingerprint: str = ""):
+        """The commit row of the latest version of a table, or of the latest one with `fingerprint`; None if there is none."""
         latest = (
-            self.commits().filter(F.col("table_name") == name)
+            self.commits().filter((F.col("table_name") == name) & F.col("version").endswith(fingerprint))
             .orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("path", "schema_json").limit(1).collect()
         )
         return latest[0] if latest else None
@@ -71,9 +74,9 @@ class TableStore:
         row = self.current(name)
         return None if row is None else row["path"]
 
-    def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
+    def read(self, name: str, fmt: str = "parquet", fingerprint: str = "") -> DataFrame | None:
         """The latest committed version, read with the schema it was written with (so empty tables read too)."""
-        row = self.current(name)
+        row = self.current(name, fingerprint)
         if row is None:
             return None
         return self.spark.read.schema(T.StructType.fromJson(json.loads(row["schema_json"]))).format(fmt).load(row["path"])

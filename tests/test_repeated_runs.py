@@ -1,0 +1,82 @@
+"""Loads and publishing runs that follow one another keep what they don't replace."""
+
+import datetime as dt
+import io
+import zipfile
+
+from pyspark.sql import functions as F
+
+from nomina.operators.marts import rank_registered_names
+from nomina.plans import jobs, pipeline
+from nomina.plans.model import NameModel
+from nomina.sources import landing as L
+from nomina.sources.archives import zip_members
+from nomina.sources.converters import convert_england_surnames, landed_csv_files
+from nomina.sources.pages import extract_category_links, next_page_url
+from nomina.sources.store import TableStore
+
+LANDING = "file_id long, source_id string, path string, tier string, modified_at timestamp, size_bytes long, content binary"
+
+
+def _file(number, source, name, content, tier="validated"):
+    return (number, source, f"landing/{source}/{tier}/{name}", tier, dt.datetime(2024, 1, 1), len(content), content)
+
+
+def test_ingest_keeps_other_sources_and_grows_the_ledger(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    log = spark.read.parquet(f"{small_dir}/file_log.parquet").limit(0)
+    england, census = _file(1, "england", "a.csv", b"name,count,year\nSmith,5,2014\n"), _file(2, "census", "b.csv", b"name,count,year\nJones,7,2010\n")
+    counts = []
+    for files in ([england, census], [england, census], [_file(1, "england", "a.csv", b"name,count,year\nSmith,6,2014\nBrown,1,2014\n"), census]):
+        pipeline.ingest_landing_files(spark, spark.createDataFrame(files, LANDING), log, store)
+        rows = store.read("raw_landed").groupBy("source_id").count().collect()
+        counts.append(({r["source_id"]: r["count"] for r in rows}, store.read("file_log_appended").count()))
+    assert counts == [({"england": 1, "census": 1}, 2), ({"england": 1, "census": 1}, 2), ({"england": 2, "census": 1}, 3)]
+
+
+def test_each_folder_gets_its_own_report(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    other = tmp_path / "other"
+    for name in ("raw_forenames", "raw_surnames", "file_log", "countries", "genders"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (table.filter("source_id <> 'ssa'") if name == "raw_forenames" else table).write.parquet(f"{other}/{name}.parquet")
+    run = lambda folder: {r["source_id"]: r["raw_rows"] for r in pipeline.run_all_sources(spark, NameModel(spark, str(folder)), store).collect()}
+    first, second = run(small_dir), run(other)
+    assert "ssa" in first and "ssa" not in second
+    assert run(small_dir) == first
+    assert store.commits().filter("table_name = 'run_report'").count() == 2
+
+
+def test_csv_inside_an_archive_is_converted_and_a_damaged_archive_gives_nothing(spark):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("folder/names.csv", "Surname,Count\n" + "Smith,12\n" * 50)
+    good = out.getvalue()
+    damaged = good[:60] + bytes([good[60] ^ 255, good[61] ^ 255]) + good[62:]  # deliberately corrupted for the test
+    files = spark.createDataFrame([_file(1, "england", "a.zip", good, "raw"), _file(2, "england", "b.zip", damaged, "raw")], LANDING)
+    rows = convert_england_surnames(landed_csv_files(files)).collect()
+    assert {r["path"] for r in rows} == {"landing/england/raw/a.zip"} and len(rows) == 50
+    assert list(zip_members(damaged)) == []
+
+
+def test_ranks_from_a_histogram(spark):
+    rows = [("a", 5), ("b", 5), ("c", 9), ("d", 1), ("d", 1), ("e", 0), (None, 4)]
+    register = spark.createDataFrame([(2000, "F", "GB", n, c) for n, c in rows], "year int, gender_code string, country_code string, name string, count long")
+    got = {r["name"]: (r["count"], r["rank"], r["names_tied"], r["pct_of_year_total"]) for r in rank_registered_names(register).collect()}
+    assert got == {"c": (9, 1, 1, 42.8571), "a": (5, 2, 2, 23.8095), "b": (5, 2, 2, 23.8095), "d": (2, 4, 1, 9.5238)}
+
+
+def test_page_links(spark):
+    html = '<li><a href="/x">out</a></li><div id="mw-pages"><li><a href="/s">Smith</a></li></div></div></div><li><a>late</a></li><a class="n" href="/w?a=1&amp;b=2">next page</a>'
+    page = spark.createDataFrame([(1, "welsh", html)], "page_id long, list_tag string, html string")
+    assert [r["text"] for r in extract_category_links(page).collect()] == ["Smith"]
+    assert page.select(next_page_url(F.col("html"), "https://h")).first()[0] == "https://h/w?a=1&b=2"
+
+
+def test_minimum_year_rule_can_fire(spark, small_dir):
+    assert jobs.check_year_bounds(spark, small_dir, min_year=1990).filter("rule = 'below_min_year'").count() > 0
+
+
+def test_brackets_in_a_file_pattern_are_plain(spark):
+    names = spark.createDataFrame([("a[1].csv",), ("a1.csv",)], "n string")
+    assert [r[0] for r in names.filter(F.col("n").rlike(L.glob_to_regex("a[1].*"))).collect()] == ["a[1].csv"]
