@@ -9,7 +9,7 @@ first document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nomina.llm.storage import Scratch, broadcast_keys
@@ -41,7 +41,11 @@ def _templates(lines: DataFrame) -> DataFrame:
     fields = votes.groupBy("leaf", "at").agg(F.max_by("token", F.struct("votes", "token")).alias("token"), (F.max("votes") >= AGREEMENT * F.sum("votes")).alias("agreed"))
     fields = fields.select("leaf", F.struct("at", F.when(F.col("agreed"), F.col("token")).otherwise(FIELD).alias("token")).alias("field"))
     whole = fields.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list("field")), lambda f: f["token"]).alias("template"))
-    return whole.where(F.size(F.filter("template", lambda t: t != FIELD)) >= CONSTANT * F.size("template"))
+    return whole.where(_says_enough("template"))
+
+
+def _says_enough(tokens: str) -> Column:
+    return F.size(F.filter(tokens, lambda t: t != FIELD)) >= CONSTANT * F.size(tokens)
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     templates = scratch.save(_templates(lines), "templates")
     fits = F.forall(F.arrays_zip("tokens", "template"), lambda t: (t["template"] == FIELD) | (t["template"] == t["tokens"]))
     own = F.when(F.coalesce(fits, F.lit(False)), F.col("template")).otherwise(F.col("tokens"))
-    marked = scratch.save(lines.join(templates, "leaf", "left").select("doc_id", "pos", F.xxhash64("leaf", own).alias("template")), "marked")
+    marked = lines.join(templates, "leaf", "left").select("doc_id", "pos", "leaf", own.alias("tokens")).where(_says_enough("tokens"))
+    marked = scratch.save(marked.select("doc_id", "pos", F.xxhash64("leaf", "tokens").alias("template")), "marked")
     recurring = scratch.save(_recurring(marked, "template").select("template", "first"), "recurring")
     dropped = marked.join(broadcast_keys(recurring), "template").where("doc_id <> first").groupBy("doc_id").agg(F.array_sort(F.collect_list("pos")).alias("dropped"))
     rows = docs.join(scratch.save(dropped, "dropped"), "doc_id", "left").withColumn("lines", F.split("text", "\n"))
