@@ -24,8 +24,10 @@ FIELD = "<*>"
 
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, pos, tokens and tree leaf of every line with enough tokens."""
-    masked = F.trim(F.regexp_replace(F.regexp_replace("line", "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*", FIELD), "[\\x20\\x09-\\x0D]+", " "))
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).select("doc_id", "pos", F.split(masked, " ").alias("tokens"))
+    variable = "[^\\x20\\x09-\\x0D0-9]*+[0-9][^\\x20\\x09-\\x0D]*+"
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", variable, FIELD)).otherwise(F.col("line"))
+    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    rows = rows.select("doc_id", "pos", F.split(F.trim(masked), "[\\x20\\x09-\\x0D]+").alias("tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
     return rows.where(F.size("tokens") >= LEAST_TOKENS).select("doc_id", "pos", "tokens", leaf.alias("leaf"))
 
