@@ -49,10 +49,10 @@ class ItemIndex:
 
 
 def _split_item(text: str) -> tuple[str, str]:
-    """Question and answer of an item: its last sentence is the answer; one sentence is both."""
+    """Question and answer of an item: its last sentence is the answer; where fewer than five words precede it, the whole item is the question."""
     parts = [p for p in text.replace("?", ".").replace("!", ".").replace("\n", ".").split(".") if p.strip()]
     at = text.rfind(parts[-1]) if len(parts) > 1 else 0
-    return (text[:at], text[at:]) if at else (text, text)
+    return (text[:at] if len(text[:at].split()) >= 5 else text), text[at:]
 
 
 def build_indexes(items: list[tuple[int, str]]) -> list[ItemIndex]:
@@ -160,7 +160,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `docs` has doc_id and text, `benchmark` item_id and text; other columns are ignored. Returns
     doc_id, item_id, score (best passage), question_overlap and answer_overlap for every text and item
-    that pass the three thresholds. Null and empty texts and items are never found. Repeated items and
+    that pass the three thresholds. Null and empty texts and items are never found, and an item of fewer
+    than five words only where it is the whole text. Repeated items and
     texts give repeated rows. The items are sent to all executors in parts of bounded size, and each
     part is one pass over the texts; without items there is no result row.
     """
