@@ -1,8 +1,9 @@
 """Name cleaning and name checks as JVM-side Column expressions.
 
-All functions here compose built-in Spark functions, so they stay inside
+Almost all functions here compose built-in Spark functions, so they stay inside
 whole-stage code generation (apart from the `transform` lambda of the
-title-caser, which Spark interprets) and never call back into Python.
+title-caser, which Spark interprets). Only `letters_key` calls Python, in Arrow
+batches, as Spark has no function for Unicode decomposition.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -126,3 +128,15 @@ def folded_initial(name: Column) -> Column:
     """The first character of a name without its accent, upper-cased (É -> E, ß -> S)."""
     first = F.substring(name, 1, 1)
     return F.upper(F.translate(first, _FOLD_FROM, _FOLD_TO))
+
+
+def _letters(names: pd.Series) -> pd.Series:
+    def key(name: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFD", name).lower() if unicodedata.category(c).startswith("L"))
+
+    return names.map(key, na_action="ignore")
+
+
+def letters_key(name: str) -> Column:
+    """The letters of a name column, decomposed and lower-cased: Zoë and ZOE both give zoe."""
+    return F.pandas_udf(_letters, "string")(F.col(name))

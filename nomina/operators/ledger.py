@@ -85,6 +85,28 @@ def rejected_by_header(checked: DataFrame, landing: DataFrame) -> DataFrame:
     return converted.join(failing, "_stem", "left_semi").select("source_id", "path", F.lit("rejected").alias("tier"))
 
 
+def route_files(landing: DataFrame, gate: DataFrame) -> DataFrame:
+    """The tier that each landed file belongs in, with cause and reason where it is rejected.
+
+    Converted files are rejected when empty or when their header breaks its contract, and validated
+    otherwise. Archived files follow the quality gate, where one failure is enough. All other files,
+    and JSON sidecars, stay.
+    """
+    by_header = rejected_by_header(header_contract(landing), landing).select("path", F.lit(True).alias("bad_header")).distinct()
+    judged = gate.groupBy("source_id", "filename").agg(F.bool_and("passed").alias("passed"), F.max("reason").alias("gate_reason"))
+    files = landing.select("file_id", "source_id", "path", F.col("tier").alias("from_tier"), "size_bytes", L.file_name(F.col("path")).alias("filename"))
+    files = files.join(by_header, "path", "left").join(judged, ["source_id", "filename"], "left")
+    moves = ~F.col("path").endswith(".json")
+    converted, archived = moves & (F.col("from_tier") == "converted"), moves & (F.col("from_tier") == "archived")
+    cause = (F.when(converted & (F.col("size_bytes") == 0), "empty").when(converted & F.col("bad_header"), "header")
+             .when(archived & ~F.col("passed"), "gate"))
+    tier = (F.when(F.col("cause").isNotNull(), "rejected").when(converted, "validated")
+            .when(archived & F.col("passed"), "done").otherwise(F.col("from_tier")))
+    reason = (F.when(F.col("cause") == "empty", "the file is empty").when(F.col("cause") == "header", "the header is not the expected one")
+              .when(F.col("cause") == "gate", F.col("gate_reason")))
+    return files.withColumn("cause", cause).select("file_id", "source_id", "path", "from_tier", tier.alias("to_tier"), "cause", reason.alias("reason"))
+
+
 def validate_files(landing: DataFrame, targets: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Converted CSVs: zero-byte files are rejected; target columns missing from the header only warn."""
     targets = dict(TARGET_COLUMNS if targets is None else targets)

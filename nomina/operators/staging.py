@@ -290,6 +290,18 @@ def stage_surnames(raw: DataFrame, as_of: str = config.DEFAULT_AS_OF) -> DataFra
     return dedupe_surnames(staged_surname_rows(evaluate_surnames(raw, as_of)))
 
 
+def merge_origins(raw_surnames: DataFrame, source_id: str = "wales_surnames") -> DataFrame:
+    """One row for each accepted name of a tagged surname list: best rank and count, and all its origin tags.
+
+    Missing and zero numbers are skipped, and stay NULL where a name has no other.
+    """
+    rows = evaluate_surnames(raw_surnames.filter(F.col("source_id") == source_id)).filter("rejection_reason IS NULL")
+    greatest = lambda column: F.max(F.nullif(parse_whole_number(F.col(column)), F.lit(0)))
+    merged = rows.groupBy(F.col("staged_name").alias("name")).agg(
+        greatest("rank").alias("rank"), greatest("count").alias("count"), F.collect_set(F.nullif(F.trim("origin"), F.lit(""))).alias("tags"))
+    return merged.select("name", "rank", "count", F.nullif(F.array_join(F.array_sort("tags"), ","), F.lit("")).alias("origin"))
+
+
 def rejected_surname_rows(evaluated: DataFrame) -> DataFrame:
     return evaluated.filter(F.col("rejection_reason").isNotNull()).select(
         "source_table",

@@ -360,3 +360,39 @@ def saved_top_surnames(rankings: DataFrame, countries: DataFrame, max_rank: int
     return rows.orderBy("country", "rank", "year", "name").limit(top_k).select(
         "name", "country", year_int().alias("year"), "count", "rank"
     )
+
+
+# ---------------------------------------------------------------- ages and likeness
+
+
+def birth_year_quartiles(fact: DataFrame) -> DataFrame:
+    """The years by whose end a quarter, half and three quarters of a name's bearers were born."""
+    keys = ["name", "gender_id", "country_id"]
+    history = Window.partitionBy(*keys)
+    years = fact.select(*keys, year_int().alias("year"), F.sum("count").over(history.orderBy("year")).alias("born"),
+                        F.sum("count").over(history).alias("births"))
+    reached = lambda quarters: F.min(F.when(F.col("born") * 4 >= F.col("births") * quarters, F.col("year")))
+    return years.groupBy(*keys).agg(F.max("births").cast("bigint").alias("births"), reached(1).alias("q1_year"), reached(2).alias("median_year"),
+                                    reached(3).alias("q3_year"))
+
+
+def country_overlap(fact: DataFrame) -> DataFrame:
+    """How much of their births two countries give the same names, per year and gender.
+
+    A shared name adds the smaller of its two shares. Shares are compared over their common denominator
+    in whole numbers, so only equal distributions give 100.
+    """
+    group = ["year", "gender_id"]
+    totals = fact.groupBy(*group, "country_id").agg(F.sum("count").alias("total"))
+    found = fact.join(totals, [*group, "country_id"]).groupBy(*group, "name").agg(F.collect_list(F.struct("country_id", "count", "total")).alias("places"))
+    pairs = found.filter(F.size("places") > 1).select(*group, "places", F.explode("places").alias("a"))
+    pairs = pairs.select(*group, "a", F.explode("places").alias("b")).filter("a.country_id < b.country_id")
+    product = lambda x, y: F.col(x).cast("decimal(19,0)") * F.col(y).cast("decimal(19,0)")
+    common = pairs.groupBy(*group, F.col("a.country_id").alias("country_a"), F.col("b.country_id").alias("country_b")).agg(
+        F.count("*").alias("shared_names"), F.sum(F.least(product("a.count", "b.total"), product("b.count", "a.total"))).alias("common"))
+    both = totals.withColumnsRenamed({"country_id": "country_a", "total": "total_a"}).join(
+        totals.withColumnsRenamed({"country_id": "country_b", "total": "total_b"}), group).filter("country_a < country_b")
+    overlap = F.col("common").cast("double") / product("total_a", "total_b").cast("double") * 100
+    return both.join(common, [*group, "country_a", "country_b"], "left").select(
+        year_int().alias("year"), "gender_id", "country_a", "country_b", F.coalesce("shared_names", F.lit(0)).cast("bigint").alias("shared_names"),
+        F.coalesce(overlap, F.lit(0.0)).alias("overlap_pct"))

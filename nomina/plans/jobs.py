@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nomina import config
 from nomina.functions.names import clean_name, is_valid_name
 from nomina.operators import quality
-from nomina.plans import analytics, lookups, metrics
+from nomina.plans import analytics, lookups, metrics, spelling
 from nomina.plans.model import NameModel
 
 # Example parameters for the parameterised lookups.
@@ -63,6 +63,13 @@ def reject_surnames(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model(spark, base_dir).rejected_surnames
 
 
+def merge_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Welsh surname list with one row per name."""
+    from nomina.operators import staging
+
+    return staging.merge_origins(_model(spark, base_dir).tables.raw_surnames)
+
+
 def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model(spark, base_dir).rejected
 
@@ -187,6 +194,26 @@ def saved_top_surnames(spark, base_dir):
     return analytics.saved_top_surnames(m.surname_rankings, m.countries)
 
 
+def birth_year_quartiles(spark, base_dir):
+    return analytics.birth_year_quartiles(_model(spark, base_dir).forenames)
+
+
+def country_overlap(spark, base_dir):
+    return analytics.country_overlap(_model(spark, base_dir).forenames)
+
+
+def spelling_groups(spark, base_dir):
+    return spelling.spelling_groups(_model(spark, base_dir).forenames)
+
+
+def suggest_name_repairs(spark, base_dir):
+    """Published names that rejected forenames and surnames most likely stand for."""
+    m = _model(spark, base_dir)
+    kinds = (("forename", m.rejected_forenames, m.forenames), ("surname", m.rejected_surnames, m.surnames))
+    fore, sur = (spelling.suggest_repairs(rejected, fact).select(F.lit(kind).alias("name_type"), "*") for kind, rejected, fact in kinds)
+    return fore.unionByName(sur)
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -262,6 +289,38 @@ def year_coverage_matrix(spark, base_dir):
     return metrics.year_coverage_matrix(analytics.year_coverage(m.forenames, m.countries))
 
 
+def dashboard_metrics(spark, base_dir):
+    """All metrics of the dashboard; the facts and rankings that its datasets share are built and stored once."""
+    from nomina.sources.store import TableStore
+
+    m, store = _model(spark, base_dir), TableStore(spark)
+    for name in ("forenames", "surnames", "forename_rankings", "surname_rankings"):
+        store.write(f"dashboard_{name}", getattr(m, name))
+        setattr(m, name, store.read(f"dashboard_{name}"))
+    t, places, people = m.tables, (m.countries,), (m.countries, m.genders)
+    return metrics.dashboard_metrics({
+        "latest_forename_rankings": analytics.latest_forename_rankings(m.forename_rankings, *people),
+        "latest_surname_rankings": analytics.latest_surname_rankings(m.surname_rankings, *places),
+        "forename_rates": analytics.forename_rates(m.forenames, *people),
+        "surname_rates": analytics.surname_rates(m.surnames, *places),
+        "forenames_by_country": analytics.forenames_by_country(m.forenames, *people),
+        "forename_year_coverage": analytics.year_coverage(m.forenames, *places),
+        "surname_year_coverage": analytics.year_coverage(m.surnames, *places),
+        "raw_source_counts": quality.raw_source_counts(spark, t.raw_forenames, t.raw_surnames),
+        "empty_sources": quality.empty_sources(spark, t.raw_forenames, t.raw_surnames),
+        "name_diversity": analytics.name_diversity(m.forename_rankings, *people),
+        "gender_neutral_names": analytics.gender_neutral_names(m.forenames, *people),
+        "cross_country_names": analytics.cross_country_names(m.forename_rankings, *people),
+        "signature_names": analytics.signature_names(m.forename_rankings, *people),
+        "biggest_movers": analytics.biggest_movers(m.forename_rankings, *people),
+        "letter_distribution": analytics.letter_distribution(m.forenames, *places),
+        "source_scorecard": quality.source_scorecard(spark, t.raw_forenames, t.raw_surnames, t.file_log),
+        "rejected_summary": quality.rejected_summary(m.rejected, t.file_log),
+        "forename_share_series": analytics.forename_share_series(m.forenames, *people),
+        "top_name_share": analytics.top_name_share(m.forename_rankings, m.forenames, *people),
+    })
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -472,6 +531,37 @@ def header_contract(spark, base_dir):
     return ledger.header_contract(_landing(spark, base_dir))
 
 
+def file_revisions(spark, base_dir):
+    from nomina.sources.arrivals import file_revisions as revisions
+
+    return revisions(_model(spark, base_dir).tables.table("landing_arrivals"))
+
+
+def route_landing_files(spark, base_dir):
+    """Move landed files to the tiers that their checks earn.
+
+    Writes the moved files, the rejections with time and reason, and the ledger with files that failed
+    the gate marked as rejected; returns where each file went.
+    """
+    from nomina.operators import ledger
+    from nomina.sources.store import TableStore
+
+    m, store = _model(spark, base_dir), TableStore(spark)
+    landing, log = m.tables.landing_files, m.tables.file_log
+    store.write("gate_routing", quality.gate_source_files(log, m.rejected).withColumn("routed_at", F.current_timestamp()))
+    gate = store.read("gate_routing")
+    store.write("file_routes", ledger.route_files(landing, gate))
+    routes = store.read("file_routes")
+
+    moved = landing.join(routes.select("file_id", "to_tier"), "file_id")
+    path = F.replace("path", F.concat(F.lit("/"), "tier", F.lit("/")), F.concat(F.lit("/"), "to_tier", F.lit("/")))
+    store.write("landing_files", moved.withColumn("path", path).withColumn("tier", F.col("to_tier")).select(*landing.columns), partition_by=["tier"])
+    store.write("rejected_files", routes.filter("cause IS NOT NULL").withColumn("rejected_at", F.current_timestamp()))
+    failed = gate.filter("NOT passed").select(F.col("file_log_id").alias("id"), F.lit("rejected").alias("failed")).distinct()
+    store.write("file_log", log.join(failed, "id", "left").withColumn("status", F.coalesce("failed", "status")).select(*log.columns))
+    return routes.drop("reason")
+
+
 def validate_files(spark, base_dir):
     from nomina.operators import ledger
 
@@ -742,17 +832,32 @@ def custom_converter(spark, base_dir, source_id: str = "england"):
     return C.apply_custom_converter(_landing(spark, base_dir), source_id, converter)
 
 
-def stream_entry_changes(spark, base_dir):
-    """Run the entry-change stream over the change table to the end of its input; returns the snapshot."""
+def _store_for(spark, base_dir: str, stream: str):
+    """A store for one stream over one folder, so that streams over different folders don't mix."""
     import hashlib
 
     from nomina.session import warehouse_root
     from nomina.sources.store import TableStore
+
+    return TableStore(spark, f"{warehouse_root(spark)}/{stream}-{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}")
+
+
+def refresh_on_arrival(spark, base_dir):
+    """Load, gate and publish landed files as they arrive, to the end of the input; returns the files now loaded."""
+    from nomina.streaming import arrivals
+
+    t = _model(spark, base_dir).tables
+    store = _store_for(spark, t.base_dir, "arrivals")
+    arrivals.refresh_on_arrival(spark, t.base_dir, store, t.base_dir, file_glob="landing_files.parquet").awaitTermination()
+    return arrivals.current_files(t.landing_files, t.file_log, store)
+
+
+def stream_entry_changes(spark, base_dir):
+    """Run the entry-change stream over the change table to the end of its input; returns the snapshot."""
     from nomina.streaming.entries import current_entries, maintain_entries
 
     t = _model(spark, base_dir).tables
-    # Each input has its own store, so that streams over different folders don't mix.
-    store = TableStore(spark, f"{warehouse_root(spark)}/entries-{hashlib.sha256(t.base_dir.encode()).hexdigest()[:12]}")
+    store = _store_for(spark, t.base_dir, "entries")
     query = maintain_entries(spark, t.user_entries, t.base_dir, store, file_glob="entry_changes.parquet")
     query.awaitTermination()
     out = current_entries(store)

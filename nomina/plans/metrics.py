@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,30 @@ _AGGREGATES = {
     "max": F.max,
     "min": F.min,
     "count_distinct": F.count_distinct,
+    "distinct": F.count_distinct,
+}
+
+# Metrics of the dashboard's charts: aggregates and columns for each dataset.
+DASHBOARD_METRICS = {
+    "latest_forename_rankings": [("sum", "count"), ("avg", "rank"), ("avg", "pct_of_year_total")],
+    "latest_surname_rankings": [("sum", "count"), ("avg", "rank"), ("avg", "pct_of_year_total")],
+    "forename_rates": [("sum", "count"), ("distinct", "name")],
+    "surname_rates": [("sum", "count"), ("distinct", "name")],
+    "forenames_by_country": [("sum", "row_count"), ("sum", "unique_names"), ("sum", "total_births")],
+    "forename_year_coverage": [("sum", "row_count")],
+    "surname_year_coverage": [("sum", "row_count")],
+    "raw_source_counts": [("max", "row_count")],
+    "empty_sources": [("max", "row_count")],
+    "name_diversity": [("max", "unique_names"), ("max", "unique_names_per_m"), ("sum", "total_births"), ("avg", "top10_concentration_pct")],
+    "gender_neutral_names": [("sum", "male_count"), ("sum", "female_count"), ("sum", "total_count"), ("avg", "pct_of_births"), ("avg", "balance_pct")],
+    "cross_country_names": [("max", "avg_pct_of_births")],
+    "signature_names": [("max", "local_pct"), ("max", "global_avg_pct"), ("max", "distinctiveness_ratio")],
+    "biggest_movers": [("max", "abs_rank_change"), ("avg", "rank_change"), ("sum", "count")],
+    "letter_distribution": [("sum", "letter_count"), ("avg", "letter_pct")],
+    "source_scorecard": [("max", "row_count"), ("sum", "ingest_success_count"), ("sum", "ingest_fail_count"), ("max", "last_success_rows")],
+    "rejected_summary": [("sum", "rejected_count")],
+    "forename_share_series": [("sum", "count"), ("avg", "pct_of_year_total")],
+    "top_name_share": [("avg", "top_name_pct")],
 }
 
 _OPERATORS = {
@@ -119,3 +144,16 @@ def letter_share_matrix(letters: DataFrame) -> DataFrame:
 def year_coverage_matrix(coverage: DataFrame) -> DataFrame:
     """Country by year matrix of published forename row counts (zero where a country lacks a year)."""
     return pivot_matrix(coverage, "country", "year", "row_count", kind="sum", fill=0)
+
+
+def dashboard_metrics(datasets: Mapping[str, DataFrame], metrics: Mapping[str, Sequence[tuple[str, str]]] = DASHBOARD_METRICS) -> DataFrame:
+    """All named metrics of all datasets as rows, per country where the dataset has that column."""
+    parts = []
+    for dataset, wanted in metrics.items():
+        rows = datasets[dataset]
+        by = [c for c in rows.columns if c == "country"]
+        values = metric_query(rows, by, {f"{kind}_{column}": (kind, column) for kind, column in wanted})
+        country = F.col("country") if by else F.lit(None).cast("string").alias("country")
+        listed = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in values.columns if c not in by]
+        parts.append(values.select(F.lit(dataset).alias("dataset"), country, F.inline(F.array(*listed))).select("dataset", "metric", "country", "value"))
+    return reduce(DataFrame.unionByName, parts)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from nomina import config
 from nomina.sources.archives import MEMBER_SCHEMA, expand_zip_batches
 
-# A comma outside double quotes (an even number of quotes follows it).
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A CSV field: quoted text, which may hold commas, line breaks and doubled quotes, or anything up to a comma.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+_CSV_RECORD = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 
 def file_name(path: Column) -> Column:
@@ -110,9 +111,15 @@ def lines_of(content: Column) -> Column:
     return F.transform(F.split(text_of(content), "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
 
 
+def csv_lines(content: Column) -> Column:
+    """Records of a CSV file as text, header included and blank lines left out; quoted line breaks don't end a record."""
+    found = F.regexp_extract_all(text_of(content), F.lit(_CSV_RECORD), 0)
+    return F.filter(F.transform(found, lambda line: F.regexp_replace(line, "\r$", "")), lambda line: line != "")
+
+
 def csv_fields(line: Column) -> Column:
     """Fields of one CSV line: commas inside double quotes do not split, and quoted fields are unquoted."""
-    raw = F.split(line, _CSV_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
     return F.transform(
         raw,
         lambda f: F.when(f.rlike(r'(?s)\A".*"\z'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
@@ -124,8 +131,7 @@ def csv_records(files: DataFrame, keep: Sequence[str] = ("source_id", "path", "t
 
     Blank lines are not records; `line_no` counts records after the header from 1.
     """
-    nonblank = F.filter(lines_of(F.col("content")), lambda line: line != "")
-    staged = files.select(*keep, nonblank.alias("_lines"))
+    staged = files.select(*keep, csv_lines(F.col("content")).alias("_lines"))
     header = F.transform(csv_fields(F.try_element_at(F.col("_lines"), F.lit(1))), lambda h: F.trim(h))
     exploded = staged.select(*keep, header.alias("header"), F.posexplode("_lines").alias("line_no", "_line"))
     return exploded.filter(F.col("line_no") >= 1).select(
@@ -143,8 +149,7 @@ def field(header_name: str, header: Column | None = None, fields: Column | None
 
 def csv_data_record_count(content: Column) -> Column:
     """Records after the header of a CSV file, blank lines not counted."""
-    nonblank = F.filter(lines_of(content), lambda line: line != "")
-    return F.greatest(F.size(nonblank) - 1, F.lit(0)).cast("bigint")
+    return F.greatest(F.size(csv_lines(content)) - 1, F.lit(0)).cast("bigint")
 
 
 def csv_header(content: Column) -> Column:

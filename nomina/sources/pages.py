@@ -1,8 +1,8 @@
 """Fetched list pages: category member links, ranked entries, page chains and merged name lists.
 
 Extraction is regular expressions over the stored HTML (JVM-side); only HTML
-entity decoding runs in Python, in Arrow batches. Page chains are followed
-with a recursive CTE instead of a loop on the driver.
+entity decoding runs in Python, in Arrow batches. Page chains are followed by
+links of doubling length, so a chain of a thousand pages takes ten joins.
 """
 
 from __future__ import annotations
@@ -59,25 +59,35 @@ def next_page_url(html: Column, host: str = DEFAULT_HOST) -> Column:
     return F.when(href == "", F.lit(None)).when(href.startswith("/"), F.concat(F.lit(host), href)).otherwise(href)
 
 
+def _positions(pages: DataFrame) -> DataFrame:
+    """Place of each page (url, next_url) in its chain, counted from a page that no other links to.
+
+    Each round follows links twice as long as the one before, until no more pages are reached. A page
+    on several chains takes its earliest place. Pages on a ring without a start are left out.
+    """
+    jumps = pages.select(F.col("url").alias("here"), F.col("next_url").alias("there")).join(pages.select(F.col("url").alias("there")), "there")
+    starts = pages.join(jumps.select(F.col("there").alias("url")), "url", "left_anti")
+    reached = starts.select("url", F.col("url").alias("first_url"), F.lit(1).alias("position")).checkpoint()
+    step, before, now = 1, -1, reached.count()
+    while now > before:
+        further = reached.join(jumps, F.col("url") == F.col("here")).select(F.col("there").alias("url"), "first_url", (F.col("position") + step).alias("position"))
+        best = reached.union(further).groupBy("url").agg(F.min(F.struct("position", "first_url")).alias("best"))
+        reached = best.select("url", "best.first_url", "best.position").checkpoint()
+        longer = jumps.join(jumps.select(F.col("here").alias("there"), F.col("there").alias("end")), "there")
+        jumps = longer.select("here", F.col("end").alias("there")).checkpoint()
+        step, before, now = step * 2, now, reached.count()
+    return reached
+
+
 def category_page_order(spark: SparkSession, pages: DataFrame, tags: Sequence[str] = CATEGORY_TAGS,
                         host: str = DEFAULT_HOST) -> DataFrame:
     """Pages of each category chained by their next-page links: first_url, position, missing links."""
     rows = pages.filter(F.col("list_tag").isin(*tags))
     latest = rows.withColumn("_r", F.row_number().over(Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())))
     nodes = latest.filter(F.col("_r") == 1).select("url", "page_id", next_page_url(F.col("html"), host).alias("next_url"))
-    view = f"nomina_pages_{abs(hash((id(pages), tuple(tags))))}"
-    nodes.createOrReplaceTempView(view)
-    chained = spark.sql(f"""
-        WITH RECURSIVE chain(url, page_id, next_url, first_url, position) AS (
-          SELECT p.url, p.page_id, p.next_url, p.url, 1
-          FROM {view} p LEFT ANTI JOIN {view} q ON q.next_url = p.url
-          UNION ALL
-          SELECT p.url, p.page_id, p.next_url, c.first_url, c.position + 1
-          FROM chain c JOIN {view} p ON p.url = c.next_url
-          WHERE c.position < (SELECT count(*) FROM {view})
-        )
-        SELECT * FROM chain""")
-    first = chained.withColumn("_r", F.row_number().over(Window.partitionBy("url").orderBy("position", "first_url"))).filter(F.col("_r") == 1)
+    nodes = nodes.checkpoint()
+    first = _positions(nodes)
+    first = first.join(nodes, "url")
     known = nodes.select(F.col("url").alias("_known"))
     return first.join(known, first.next_url == known._known, "left").select(
         "url", "page_id", "next_url", "first_url", F.col("position").cast("int").alias("position"),
