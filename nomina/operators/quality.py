@@ -205,6 +205,29 @@ def check_accepted_values(checks: Sequence[tuple[str, DataFrame, str, object, Se
     return out
 
 
+def check_positive_counts(staged_forenames: DataFrame, staged_surnames: DataFrame) -> DataFrame:
+    """Staged rows with impossible counts, and rows of the US register outside its years."""
+    year = F.year("year").cast("int")
+    failing = lambda rows, rule, table_name, value: rows.select(
+        F.lit(rule).alias("rule"), F.lit(table_name).alias("table_name"), "name", year.alias("year"), value.cast("bigint").alias("value"))
+    return (
+        failing(staged_forenames.filter("birth_count < 1"), "positive_count", "staged_forenames", F.col("birth_count"))
+        .unionByName(failing(staged_surnames.filter("count < 0"), "non_negative_count", "staged_surnames", F.col("count")))
+        .unionByName(failing(staged_forenames.filter((F.col("source") == "ssa") & ~year.between(1880, 2030)), "ssa_year_range", "staged_forenames", year))
+    )
+
+
+def check_year_bounds(staged_forenames: DataFrame, staged_surnames: DataFrame, forenames: DataFrame, as_of: str, min_year: int) -> DataFrame:
+    """Staged rows of future or implausible years, and published forenames from before `min_year`."""
+    year, latest = F.year("year").cast("int"), F.year(F.lit(as_of).cast("date"))
+    failing = lambda rows, rule, table_name: rows.select(F.lit(rule).alias("rule"), F.lit(table_name).alias("table_name"), "name", year.alias("year"))
+    out = failing(forenames.filter(year < min_year), "below_min_year", "forenames")
+    for table_name, rows in (("staged_forenames", staged_forenames), ("staged_surnames", staged_surnames)):
+        out = out.unionByName(failing(rows.filter(year > latest), "future_year", table_name))
+        out = out.unionByName(failing(rows.filter((year < 1800) | (year > latest + 1)), "year_out_of_range", table_name))
+    return out
+
+
 def check_member_present(spark: SparkSession, fact: DataFrame, countries: DataFrame,
                          codes: Sequence[str] = ("GB-NIR",)) -> DataFrame:
     """Required subdivision codes with no fact rows (a code naming no country also fails)."""

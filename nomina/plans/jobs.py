@@ -48,7 +48,12 @@ def clean_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_forenames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).staged_forenames
+    """Write the staged and the rejected forenames to the store; returns the staged ones."""
+    from nomina.plans.publish import write_staged
+    from nomina.sources.store import TableStore
+
+    m = _model(spark, base_dir)
+    return write_staged(TableStore(spark), "forenames", m.staged_forenames, m.rejected_forenames)
 
 
 def reject_forenames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +61,12 @@ def reject_forenames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_surnames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _model(spark, base_dir).staged_surnames
+    """Write the staged and the rejected surnames to the store; returns the staged ones."""
+    from nomina.plans.publish import write_staged
+    from nomina.sources.store import TableStore
+
+    m = _model(spark, base_dir)
+    return write_staged(TableStore(spark), "surnames", m.staged_surnames, m.rejected_surnames)
 
 
 def reject_surnames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,36 +435,12 @@ def check_accepted_values(spark, base_dir):
 
 def check_positive_counts(spark, base_dir):
     m = _model(spark, base_dir)
-    y = F.year("year").cast("int")
-    fore = m.staged_forenames
-    parts = [
-        fore.filter(F.col("birth_count") < 1).select(F.lit("positive_count").alias("rule"), F.lit("staged_forenames").alias("table_name"),
-                                                     "name", y.alias("year"), F.col("birth_count").cast("bigint").alias("value")),
-        m.staged_surnames.filter(F.col("count") < 0).select(F.lit("non_negative_count").alias("rule"), F.lit("staged_surnames").alias("table_name"),
-                                                            "name", y.alias("year"), F.col("count").cast("bigint").alias("value")),
-        fore.filter((F.col("source") == "ssa") & ~y.between(1880, 2030)).select(
-            F.lit("ssa_year_range").alias("rule"), F.lit("staged_forenames").alias("table_name"), "name", y.alias("year"),
-            y.cast("bigint").alias("value")),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return quality.check_positive_counts(m.staged_forenames, m.staged_surnames)
 
 
 def check_year_bounds(spark, base_dir, as_of: str = config.DEFAULT_AS_OF, min_year: int = config.MIN_FORENAME_YEAR):
     m = _model(spark, base_dir, as_of=as_of)
-    as_of_year = F.year(F.lit(as_of).cast("date"))
-    y = F.year("year").cast("int")
-    parts = []
-    for table_name, df in (("staged_forenames", m.staged_forenames), ("staged_surnames", m.staged_surnames)):
-        rows = df.select("name", y.alias("year"))
-        parts.append(rows.filter(F.col("year") > as_of_year).select(F.lit("future_year").alias("rule"), F.lit(table_name).alias("table_name"), "name", "year"))
-        parts.append(rows.filter((F.col("year") < 1800) | (F.col("year") > as_of_year + 1)).select(
-            F.lit("year_out_of_range").alias("rule"), F.lit(table_name).alias("table_name"), "name", "year"))
-    parts.append(m.forenames.filter(F.year("year") < min_year).select(
-        F.lit("below_min_year").alias("rule"), F.lit("forenames").alias("table_name"), "name", y.alias("year")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return quality.check_year_bounds(m.staged_forenames, m.staged_surnames, m.forenames, as_of, min_year)
 
 
 def check_member_present(spark, base_dir, codes=("GB-NIR",)):
@@ -728,7 +714,7 @@ def harvest_surname_lists(spark, base_dir, write: bool = True):
     if write:
         store = TableStore(spark)
         for name in ("ni", "wales"):
-            store.write(f"surname_list_{name}", out.filter(F.col("list") == name).drop("list").coalesce(1), fmt="csv",
+            store.write(f"surname_list_{name}", out.filter(F.col("list") == name).drop("list"), fmt="csv",
                         header="true", encoding="UTF-8", escape='"')
     return out
 

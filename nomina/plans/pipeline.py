@@ -9,11 +9,13 @@ the staged and the rejected halves are taken from that one evaluation.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nomina import config
 from nomina.operators import ledger, quality, staging
 from nomina.operators.marts import forename_fact, surname_fact
 from nomina.plans.model import NameModel
@@ -88,17 +90,35 @@ def run_all_sources(spark: SparkSession, model: NameModel, store: TableStore | N
     store.write("forename_rankings", forename_rankings(store.read("forenames")), partition_by=["country_id"])
     store.write("surnames", surname_fact(pub_sur, model.countries), partition_by=["country_id"])
     store.write("surname_rankings", surname_rankings(store.read("surnames")), partition_by=["country_id"])
-    failures = quality.check_unique_keys([
-        ("forenames", store.read("forenames"), ["name", "gender_id", "country_id", "year"]),
-        ("surnames", store.read("surnames"), ["name", "country_id", "year"]),
-    ])
-    store.write("assertion_failures", failures)
+    store.write("assertion_failures", assertion_failures(store, model))
     store.write("run_report", report, fingerprint=fingerprint)
     fore.unpersist()
     sur.unpersist()
     return store.read("run_report", fingerprint=fingerprint)
 
 
+def assertion_failures(store: TableStore, model: NameModel) -> DataFrame:
+    """Every failure of a data rule in the stored tables: the rule's name, and what failed as JSON."""
+    staged_fore, staged_sur, fore, sur = (store.read(name) for name in ("staged_forenames", "staged_surnames", "forenames", "surnames"))
+    staged = [("staged_forenames", staged_fore), ("staged_surnames", staged_sur)]
+    found = {
+        "not_null": quality.check_not_null([
+            ("staged_forenames", staged_fore, ["name", "gender_code", "birth_count", "year", "source"], "error"),
+            ("staged_surnames", staged_sur, ["name", "count", "year"], "error"),
+            ("forenames", fore, ["name", "gender_id", "country_id", "year", "count"], "error"),
+            ("surnames", sur, ["name", "country_id", "year", "count"], "error")]),
+        "not_empty": quality.check_not_empty(staged),
+        "unique_keys": quality.check_unique_keys([
+            ("forenames", fore, ["name", "gender_id", "country_id", "year"]), ("surnames", sur, ["name", "country_id", "year"])]),
+        "accepted_values": quality.check_accepted_values([("staged_forenames", staged_fore, "gender_code", None, ["M", "F"])]),
+        "positive_counts": quality.check_positive_counts(staged_fore, staged_sur),
+        "year_bounds": quality.check_year_bounds(staged_fore, staged_sur, fore, config.DEFAULT_AS_OF, model.min_year),
+        "member_present": quality.check_member_present(store.spark, sur, model.countries),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("failure")) for rule, rows in found.items()])
+
+
 def _replace_sources(before: DataFrame | None, new: DataFrame, kept: DataFrame) -> DataFrame:
     """`new` rows, and the rows that the sources in `kept` had before."""
     return new if before is None else new.unionByName(before.join(kept, "source_id", "left_semi"))

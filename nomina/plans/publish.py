@@ -8,13 +8,11 @@ from nomina.plans.model import NameModel
 from nomina.sources.store import TableStore
 
 
-def write_staging(model: NameModel, store: TableStore) -> dict[str, str]:
-    """Write staged forenames and surnames and the quarantine table."""
-    return {
-        "staged_forenames": store.write("staged_forenames", model.staged_forenames, sort_within=["source", "year"]),
-        "staged_surnames": store.write("staged_surnames", model.staged_surnames),
-        "rejected_rows": store.write("rejected_rows", model.rejected, partition_by=["source_table"]),
-    }
+def write_staged(store: TableStore, kind: str, staged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Write the rejected rows of a kind of names, then the staged ones; returns the committed staged table."""
+    store.write(f"rejected_{kind}", rejected)
+    store.write(f"staged_{kind}", staged)
+    return store.read(f"staged_{kind}")
 
 
 def publish_forename_marts(model: NameModel, store: TableStore, fact: DataFrame | None = None) -> DataFrame:

@@ -80,3 +80,8 @@ class TableStore:
         if row is None:
             return None
         return self.spark.read.schema(T.StructType.fromJson(json.loads(row["schema_json"]))).format(fmt).load(row["path"])
+
+    def read_appended(self, name: str) -> DataFrame:
+        """The rows of all committed versions of a Parquet table whose versions hold only what is new."""
+        paths = [r["path"] for r in self.commits().filter(F.col("table_name") == name).select("path").collect()]
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(self.current(name)["schema_json"]))).parquet(*paths)

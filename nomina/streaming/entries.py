@@ -34,11 +34,9 @@ def maintain_entries(spark: SparkSession, base_entries: DataFrame, changes_dir:
         marker = f"entries-batch-{batch_id:012d}"
         if not store.commits().filter(F.col("version").endswith(marker)).isEmpty():
             return
-        seen = store.read("entry_change_log")
-        log = batch if seen is None else seen.unionByName(batch)
-        log = log.dropDuplicates(["change_id"])
-        store.write("entry_change_log", log)
-        snapshot, report = apply_entry_changes(base_entries, store.read("entry_change_log"))
+        store.write("entry_change_log", batch)
+        log = store.read_appended("entry_change_log").dropDuplicates(["change_id"])
+        snapshot, report = apply_entry_changes(base_entries, log)
         store.write("entry_change_report", report)
         store.write("user_entries_live", snapshot, fingerprint=marker)
 

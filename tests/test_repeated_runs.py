@@ -6,6 +6,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from nomina.operators.entries import apply_entry_changes
 from nomina.operators.marts import rank_registered_names
 from nomina.plans import jobs, pipeline
 from nomina.plans.model import NameModel
@@ -14,6 +15,7 @@ from nomina.sources.archives import zip_members
 from nomina.sources.converters import convert_england_surnames, landed_csv_files
 from nomina.sources.pages import extract_category_links, next_page_url
 from nomina.sources.store import TableStore
+from nomina.streaming.entries import current_entries, maintain_entries
 
 LANDING = "file_id long, source_id string, path string, tier string, modified_at timestamp, size_bytes long, content binary"
 
@@ -80,3 +82,36 @@ def test_minimum_year_rule_can_fire(spark, small_dir):
 def test_brackets_in_a_file_pattern_are_plain(spark):
     names = spark.createDataFrame([("a[1].csv",), ("a1.csv",)], "n string")
     assert [r[0] for r in names.filter(F.col("n").rlike(L.glob_to_regex("a[1].*"))).collect()] == ["a[1].csv"]
+
+
+def test_staging_stores_what_it_accepts_and_rejects(spark, small_dir):
+    store = TableStore(spark)
+    raw = spark.read.parquet(f"{small_dir}/raw_forenames.parquet").count()
+    staged = jobs.stage_forenames(spark, small_dir)
+    assert staged.count() == store.read("staged_forenames").count() > 0
+    rejected = store.read("rejected_forenames")
+    assert 0 < rejected.count() < raw and rejected.filter("rejection_reason IS NULL").isEmpty()
+    assert jobs.stage_surnames(spark, small_dir).count() == store.read("staged_surnames").count() > 0
+
+
+def test_entry_stream_equals_one_batch(spark, small_dir, tmp_path):
+    entries, changes = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("user_entries", "entry_changes"))
+    changes.repartition(3).write.parquet(str(tmp_path / "changes"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    for _ in range(2):  # a restart has nothing left to do
+        maintain_entries(spark, entries, str(tmp_path / "changes"), store, max_files_per_trigger=1).awaitTermination()
+    expected, _ = apply_entry_changes(entries, changes)
+    got = current_entries(store)
+    assert store.commits().filter("table_name = 'user_entries_live'").count() == 3
+    assert store.read_appended("entry_change_log").count() == changes.count()
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_a_run_reports_broken_rules(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    model = NameModel(spark, small_dir)
+    pipeline.run_all_sources(spark, model, store)
+    rules = {r["rule"]: r["count"] for r in store.read("assertion_failures").groupBy("rule").count().collect()}
+    assert rules.get("year_bounds", 0) == jobs.check_year_bounds(spark, small_dir).count()
+    assert rules.get("positive_counts", 0) == jobs.check_positive_counts(spark, small_dir).count()
+    assert "unique_keys" not in rules
