@@ -11,6 +11,7 @@ question and of its answer.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ BLOCK_ITEMS = 16
 K1, B = 1.2, 0.75
 INDEX_BYTES = 32 << 20  # most text of items in one index; larger benchmarks are searched in parts
 PASSAGES_AT_ONCE = 1 << 13
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# A mark ends a sentence only before white space, so "3.5" and "p.m." stay whole; so does a line break.
+SENTENCE_END = re.compile(r"""(?:[.?!]["'”’»)\]]*[\x20\x09-\x0D]|\n)[\x20\x09-\x0D]*""")
 
 
 @dataclass
@@ -49,10 +53,13 @@ class ItemIndex:
 
 
 def _split_item(text: str) -> tuple[str, str]:
-    """Question and answer of an item: its last sentence is the answer; where fewer than five words precede it, the whole item is the question."""
-    parts = [p for p in text.replace("?", ".").replace("!", ".").replace("\n", ".").split(".") if p.strip()]
-    at = text.rfind(parts[-1]) if len(parts) > 1 else 0
-    return (text[:at] if len(text[:at].split()) >= 5 else text), text[at:]
+    """Question and answer of an item: its last sentence is the answer; where fewer than five words precede it, the whole item is the question.
+
+    Both hold whole words only, as a search finds nothing else.
+    """
+    spoken = [m.span() for m in re.finditer(r"\w+", text)] or [(0, 0)]
+    at = max([0, *(end.end() for end in SENTENCE_END.finditer(text) if spoken[0][0] < end.start() and end.end() < spoken[-1][1])])
+    return (text[:at] if len(WORD.findall(text[:at])) >= 5 else text), text[at:]
 
 
 def build_indexes(items: list[tuple[int, str]]) -> list[ItemIndex]:

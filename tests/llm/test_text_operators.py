@@ -126,6 +126,14 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd, nothing):
     assert find_leaks(nothing, benchmark).count() == 0 and find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_items_are_found_in_copies_of_themselves_whatever_their_ending(spark):
+    endings = ["3.5", "It is 3.5", "example.com", "6 p.m.", 'He said "yes."', "Yes!", "Dr. No", "a\u00a0b. c\u00a0d", "1. ...", 'So "why?" Because.\n']
+    items = [f"{prose(k, 12)} what is it? {ending}" for k, ending in enumerate(endings)]
+    texts = [f"{prose(100 + k, 90)} {item} {prose(200 + k, 70)}" for k, item in enumerate(items)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(table(spark, texts), benchmark).collect()} == {(k, k) for k in range(len(items))}
+
+
 def test_text_counts_equal_plain_counts(spark):
     texts = ODD_TEXTS + ["a b c a b c a b c\na b c\na b c\n# $x", prose(4, 200, 6)]
     for r in text_counts(table(spark, texts)).collect():
