@@ -4,7 +4,7 @@ Lines are parsed as a log parser does it. A tree of fixed depth sorts them by th
 and then by their first tokens, in which anything with a digit counts as variable. In each leaf the
 positions at which most different lines agree make a template and the others are variable fields. A
 template that several documents hold is boilerplate: its lines are dropped everywhere but in the
-first document.
+first document. So is any line that several documents repeat as it stands, however short.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nomina.llm.storage import Scratch, broadcast_keys
 
 LEADING_TOKENS = 3
-LEAST_TOKENS = 4  # shorter lines say too little to be boilerplate
+LEAST_TOKENS = 4  # shorter lines say too little to share a template
 LEAST_DOCS = 3
 AGREEMENT = 0.7  # share of a leaf's different lines that make a position constant
 CONSTANT = 0.6  # share of constant positions that a template needs
@@ -32,6 +32,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.size("tokens") >= LEAST_TOKENS).select("doc_id", "pos", "tokens", leaf.alias("leaf"))
 
 
+def _exact_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, pos and a hash of every line that is not blank, digits included; white space around it does not count."""
+    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    line = F.btrim("line", F.lit(" \t\x0b\f\r"))
+    return rows.where(line != "").select("doc_id", "pos", F.xxhash64(line).alias("line"))
+
+
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
     """Keys that enough documents hold, with the first of them. Copies within a document count once."""
     return rows.select(key, "doc_id").distinct().groupBy(key).agg(F.count("*").alias("docs"), F.min("doc_id").alias("first")).where(F.col("docs") >= LEAST_DOCS)
@@ -51,7 +58,7 @@ def _says_enough(tokens: str) -> Column:
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """Drop lines whose template at least three documents share, but for the first such document.
+    """Drop lines that at least three documents share, as they stand or by their template, but for the first such document.
 
     `docs` has a unique doc_id and a text; other columns are ignored. Returns doc_id, text, n_lines and
     n_dropped. A null text stays null and has no line. A line that recurs only within its own document
@@ -67,7 +74,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     marked = lines.join(templates, "leaf", "left").select("doc_id", "pos", "leaf", own.alias("tokens")).where(_says_enough("tokens"))
     marked = scratch.save(marked.select("doc_id", "pos", F.xxhash64("leaf", "tokens").alias("template")), "marked")
     recurring = scratch.save(_recurring(marked, "template").select("template", "first"), "recurring")
-    dropped = marked.join(broadcast_keys(recurring), "template").where("doc_id <> first").groupBy("doc_id").agg(F.array_sort(F.collect_list("pos")).alias("dropped"))
+    repeated = scratch.save(_recurring(_exact_lines(docs), "line").select("line", "first"), "repeated")
+    copies = [marked.join(broadcast_keys(recurring), "template"), _exact_lines(docs).join(broadcast_keys(repeated), "line")]
+    dropped = copies[0].select("doc_id", "pos", "first").union(copies[1].select("doc_id", "pos", "first")).where("doc_id <> first")
+    dropped = dropped.groupBy("doc_id").agg(F.array_sort(F.collect_set("pos")).alias("dropped"))
     rows = docs.join(scratch.save(dropped, "dropped"), "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     # The lines between two dropped ones stay; -1 and the number of lines stand for the ends.
     ends = F.expr("concat(array(-1), dropped, array(size(lines)))")

@@ -172,6 +172,14 @@ def test_recurring_templates_are_dropped_but_once(spark):
     assert all(rows[k]["text"].split("\n") == texts[k].split("\n")[::2] and rows[k]["n_dropped"] == 1 for k in range(1, 6))
 
 
+def test_short_lines_and_lines_of_digits_are_dropped_when_repeated(spark):
+    repeated = ["All rights reserved.", "Tel 030 1234 5678", "Menu"]
+    texts = ["\n".join([prose(k, 9), repeated[0], "", f"Tel {k} {k}", repeated[1] + "\r", prose(k + 50, 7), repeated[2]]) for k in range(4)]
+    rows = {r["doc_id"]: r for r in drop_recurring_lines(table(spark, texts)).collect()}
+    assert rows[0]["text"] == texts[0]
+    assert all(rows[k]["text"].split("\n") == [prose(k, 9), "", f"Tel {k} {k}", prose(k + 50, 7)] and rows[k]["n_dropped"] == 3 for k in range(1, 4))
+
+
 def test_mix_meets_weights_and_shares_shortages(spark):
     rows = [(i, prose(i, 10), "a" if i % 10 else "b", "en", f"s{i % 2}") for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string")
