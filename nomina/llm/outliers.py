@@ -1,7 +1,7 @@
 """Quality rules with a robust multivariate outlier test, in DataFrame functions only.
 
 Every text gets a few counts. Plain rules reject texts that are too short or repeat themselves. The
-counts of the others, as logarithms of ratios, are compared with texts of the same language and
+counts of the others, as ratios, are compared with texts of the same language and
 source: a minimum covariance determinant estimate gives each group a centre and a covariance that
 outliers can't pull, and a text is rejected when its Mahalanobis distance from there is too large.
 """
@@ -24,10 +24,12 @@ STEPS = 4  # concentration steps
 # The covariance of the nearest 75 % of a normal vector of four, times this, is that of all of it.
 CORE_SCALE = 1.49
 LEAST_GROUP = 50  # groups with fewer texts are pooled by language, and languages with fewer altogether
-MOST_DISTANCE = 200.0
+# One normal vector of four in a million is farther away: exp(-d / 2) * (1 + d / 2) = 1e-6.
+MOST_DISTANCE = 33.38
 # Features and the spread that each has at least, so that a group whose texts are all alike rejects
-# no ripple; a sound text may repeat a line or a passage of its own.
-FEATURES = {"word_length": 0.1, "symbols": 0.1, "line_repeats": 0.4, "word_repeats": 0.4}
+# no ripple; a sound text may hold a few symbols and repeat a line or a passage of its own. 5.8 such
+# spreads are too many in any feature: two fifths of the words repeated, or a repeated line every 12 words.
+FEATURES = {"word_length": 0.1, "symbols": 0.3, "line_repeats": 0.015, "word_repeats": 0.07}
 
 
 def _repeated_words(words: str) -> Column:
@@ -69,9 +71,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 def _with_features(counts: DataFrame) -> DataFrame:
     words = F.greatest(F.col("n_words"), F.lit(1))
-    share = lambda c: F.log(F.col(c) / words + 0.02)
-    return counts.withColumns({"word_length": 2 * F.log(F.col("word_chars") / words + 1), "symbols": share("n_symbols"),
-                               "line_repeats": share("n_dup_lines"), "word_repeats": share("n_repeat_words")})
+    return counts.withColumns({"word_length": 2 * F.log(F.col("word_chars") / words + 1), "symbols": F.log(F.col("n_symbols") / words + 0.02),
+                               "line_repeats": F.col("n_dup_lines") / words, "word_repeats": F.col("n_repeat_words") / words})
 
 
 def _estimate(core: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _distances(rows: DataFrame, scratch: Scratch) -> DataFrame:
     estimates from the core and takes the nearest texts anew, which can only lower the determinant
     of the core's covariance.
     """
-    unit = {f"l_{i}_{j}": F.lit(1.0 if i == j else 0.0) for i in range(len(FEATURES)) for j in range(i + 1)}
+    unit = {f"l_{i}_{j}": F.lit(least if i == j else 0.0) for i, least in enumerate(FEATURES.values()) for j in range(i + 1)}
     estimate = rows.groupBy("group").agg(*[F.percentile_approx(f, 0.5).alias(f"m_{f}") for f in FEATURES]).withColumns(unit)
     for step in range(STEPS):
         near = scratch.save(_with_distance(rows, estimate), f"near-{step}")

@@ -14,7 +14,7 @@ from nomina.llm.fixity import audit_replicas
 from nomina.llm.line_templates import drop_recurring_lines
 from nomina.llm.mixing import mix_sources
 from nomina.llm.near_duplicates import near_duplicate_components
-from nomina.llm.outliers import text_counts
+from nomina.llm.outliers import quality_verdicts, text_counts
 from nomina.llm.quality_model import fit_grades, grade_texts
 from nomina.llm.token_counts import count_tokens, recount_edited
 from nomina.llm.token_files import PerfectHash, read_token_files, write_token_files
@@ -144,6 +144,20 @@ def test_text_counts_equal_plain_counts(spark):
         assert tuple(r)[3:] == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
 
 
+def test_each_feature_alone_makes_an_outlier(spark):
+    passage = prose(900, 23)
+    clean = [prose(k, 100) + (" & co" if k % 5 == 0 else "") for k in range(200)] + [f"{prose(901, 8)}\n{prose(902, 90)}\n{prose(901, 8)}"]
+    outliers = [
+        " ".join(w + "abcde" for w in prose(903, 100).split()),
+        " ".join(w + "%" * (k % 3 == 0) for k, w in enumerate(prose(904, 100).split())),
+        "\nok\n".join(prose(905 + k, 5) for k in range(20)),
+        f"{passage} {prose(930, 54)} {passage}",
+    ]
+    rows = quality_verdicts(table(spark, clean + outliers)).collect()
+    assert not any(r["base_failed"] for r in rows)
+    assert sorted(r["doc_id"] for r in rows if not r["kept"]) == [len(clean) + k for k in range(4)]
+
+
 def test_toxicity_learns_terms_and_spares_quotations(spark):
     texts = [prose(k, 60) + (" you vermin" if k % 4 == 0 else " you friend") for k in range(200)]
     docs = table(spark, texts)
