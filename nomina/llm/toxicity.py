@@ -42,7 +42,7 @@ class TermAutomaton:
     """Deterministic automaton of a lexicon's trie and one allowed edit.
 
     `terms` maps a term to (weight, whole): a whole term must be the whole word, with at most one
-    letter added, left out or changed after the first; any other term is a stem that the word must
+    letter added, left out or changed; any other term is a stem that the word must
     begin with. A state is the set of trie nodes that the letters so far can lead to, with the edits
     spent on the way.
     """
@@ -71,7 +71,7 @@ class TermAutomaton:
             children = self._children[node]
             if letter in children:
                 after.add((children[letter], edits))
-            if not edits and node:
+            if not edits:
                 after.add((node, 1))  # the letter was added
                 after.update((child, 1) for child in children.values())  # it was changed
                 after.update((self._children[child][letter], 1) for child in children.values() if letter in self._children[child])  # one was left out
@@ -89,7 +89,7 @@ class TermAutomaton:
         exact = max([best, *(self._whole[n][0] for n, edits in state if not edits and n in self._whole)])
         if exact:
             return exact, True
-        ends = {n for n, _ in state} | {child for n, edits in state if not edits and n for child in self._children[n].values()}
+        ends = {n for n, _ in state} | {child for n, edits in state if not edits for child in self._children[n].values()}
         return MISSPELLED * max([0.0, *(self._whole[n][0] for n in ends if n in self._whole and self._whole[n][1])]), False
 
 

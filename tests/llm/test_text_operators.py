@@ -167,7 +167,10 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
     tests = table(spark, [None, "", "They are vermin.", "They are vermmin.", 'He said "vermin" once.', "They are friends."])
     scores = [r["score"] for r in sorted(toxicity_scores(tests, terms, fine).collect())]
     assert [s >= 0.7 for s in scores] == [False, False, True, True, False, False]
-    assert TermAutomaton({"vermin": (0.9, True)}).weigh("ermin")[0] == 0
+    automaton = TermAutomaton({"vermin": (0.9, True)})
+    assert all(automaton.weigh(word)[0] > 0.7 for word in ["ermin", "3ermin", "xvermin"]) and automaton.weigh("ermine")[0] == 0
+    tests = table(spark, ["They are $ermin.", "They are 3ermin.", "They are ermin."])
+    assert [r["score"] >= 0.7 for r in sorted(toxicity_scores(tests, terms, fine | {"ermin"}).collect())] == [False, True, False]
 
 
 def test_grades_separate_held_out_texts(spark, nothing):
