@@ -27,6 +27,8 @@ SAMPLE_TEXTS = 12_000  # most labelled texts that the lexicon is learned from
 LEAST_TERM = 4  # letters
 FUZZY_TERM = 5  # shorter terms must match exactly
 LEAST_ODDS = 20  # times likelier in toxic texts
+LEAST_TEXTS = 3  # toxic texts that use a term
+MOST_CHANCE = 0.01  # that any term is in the lexicon by coincidence
 CONTEXT_WORDS = 6
 QUOTED = 0.25  # weight of a quoted term
 MISSPELLED = 0.9
@@ -107,6 +109,13 @@ def _plain(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(words.cast(pa.string()), MARKS))
 
 
+def _coincidence(toxic: int, other: int, share: float) -> float:
+    """Chance that of all uses of a word at least `toxic` fall on toxic texts, if these had no more than their `share`."""
+    n = toxic + other
+    log_ways = lambda k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    return sum(math.exp(log_ways(k) + k * math.log(share) + (n - k) * math.log1p(-share)) for k in range(toxic, n + 1))
+
+
 def learn_terms(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, tuple[float, bool]], frozenset[str]]:
     """Learn a lexicon from the texts of `docs` that `labels` (doc_id, toxic 0 or 1) marks.
 
@@ -132,13 +141,16 @@ def learn_terms(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, tuple[flo
             sums[0] += toxic
             sums[1] += other
         begins[word][2] += toxic
-    enough = max(3, sizes[1] // 40)
+    share, most = sizes[1] / (sizes[0] + sizes[1]), MOST_CHANCE / max(1, len(begins))  # each beginning is a test of its own
     terms: dict[str, tuple[float, bool]] = {}
-    found = {b for b, (toxic, other, _) in begins.items() if toxic >= enough and odds(toxic, other) >= LEAST_ODDS}
+    found = {b for b, (toxic, other, _) in begins.items() if toxic >= LEAST_TEXTS and odds(toxic, other) >= LEAST_ODDS and _coincidence(toxic, other, share) <= most}
+    longer: dict[str, list[str]] = defaultdict(list)
+    for begin in found:
+        longer[begin[:-1]].append(begin)
     for begin in found:
         if begin[:-1] in found:
             continue
-        while nexts := [b for b in found if len(b) == len(begin) + 1 and b.startswith(begin) and begins[b][0] >= 0.9 * begins[begin][0]]:
+        while nexts := [b for b in longer.get(begin, []) if begins[b][0] >= 0.9 * begins[begin][0]]:
             begin = nexts[0]
         toxic, other, ending = begins[begin]
         terms[begin] = (((toxic + 1) / (toxic + other + 1.1)) ** 3, ending >= 0.9 * toxic)  # a term that other texts use too needs company

@@ -173,6 +173,12 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
     assert [r["score"] >= 0.7 for r in sorted(toxicity_scores(tests, terms, fine | {"ermin"}).collect())] == [False, True, False]
 
 
+def test_rare_toxic_terms_are_learned(spark):
+    texts = [prose(k, 12) + (" vermin" if k % 2 and k > 40 else " scumbag" if k % 2 else " friend") for k in range(2400)]
+    terms, _ = learn_terms(table(spark, texts), spark.createDataFrame([(k, k % 2) for k in range(2400)], "doc_id long, toxic int"))
+    assert set(terms) == {"vermin", "scumbag"}  # 20 of 1,200 toxic texts hold the second
+
+
 def test_grades_separate_held_out_texts(spark, nothing):
     texts = [prose(k, 80) if k % 3 else "### " + " $$$ ".join(prose(k, 40).split()) for k in range(300)]
     docs = table(spark, texts)
