@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nomina.llm import decontamination, line_templates, mixing, near_duplicates, outliers, quality_model, token_files, toxicity
+from nomina.llm import byte_shards, decontamination, line_templates, mixing, near_duplicates, outliers, quality_model, token_files, toxicity, whitening
 from nomina.llm.encode import default_tokenizer
 
 # Shares of the training mix. Sources that are not named are curated ones.
 SOURCE_DOMAINS = {"src0": "crawl"}
 MIX_WEIGHTS = {"domain": {"crawl": 0.3, "curated": 0.7}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 MIX_EPOCHS = 4
+SHARDS = 40
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -80,3 +81,22 @@ def tokenized_documents(spark: SparkSession, base_dir: str, tokenizer: str | Non
     """Write all documents as token files, read them back, and give each document's place and checksum."""
     folder, shards = token_files.write_token_files(_table(spark, base_dir, "documents"), tokenizer or default_tokenizer())
     return token_files.read_token_files(spark, folder, shards)
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deal all documents into shards of near equal bytes, and give each one's size, checksum, shard and place."""
+    dealt = byte_shards.shard_by_bytes(_table(spark, base_dir, "documents").select("doc_id", "text"), SHARDS)
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    return dealt.select("doc_id", byte_shards.document_size().alias("size"), checksum.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leading whitened components of each embedding, a row for each, and how well they were fitted."""
+    vectors = whitening.on_grid(_table(spark, base_dir, "embeddings"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    parts = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.get(F.array(*[F.lit(float(x)) for x in model.explained]), F.col("place"))
+    return parts.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
