@@ -1,9 +1,9 @@
 """User-submitted name entries: request validation and batch application of change sets.
 
-A change set is applied per entry id in (changed_at, change_id) order. Creates
-get fresh ids above every id seen so far; each id's chain of updates and
-deletes is resolved with a window over that id only, so no step gathers the
-whole change set in one place.
+A change set is applied per entry id in (changed_at, change_id) order. Created
+entries get ids of a range of their own; each id's chain of updates and deletes
+is resolved with a window over that id only, so no step gathers the whole
+change set in one place.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A created entry gets this number plus its change_id, so its id needs no look at other ids and is the
+# same whenever the request is applied.
+FIRST_CREATED_ID = 1 << 40
+
 ENTRY_COLUMNS = ("id", "name", "name_type", "country_code", "gender_code", "year", "count", "notes")
 
 
@@ -42,13 +46,23 @@ def validate_user_entries(changes: DataFrame) -> DataFrame:
         "change_id", "op", F.col("reason").isNull().alias("valid"), "reason")
 
 
-def _as_entry(changes: DataFrame) -> DataFrame:
-    """Request rows as entry rows: a created entry without a name_type is a forename, and the year is 1 January."""
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """Deletions, and the create and update requests that break no rule."""
+    from nomina.operators.rules import first_failing
+
+    return changes.filter((F.col("op") == "delete") | (F.col("op").isin("create", "update") & first_failing(entry_rules()).isNull()))
+
+
+def as_entries(changes: DataFrame, *extra: str) -> DataFrame:
+    """Request rows as entry rows with the id that they concern.
+
+    A created entry without a name_type is a forename, and the year is 1 January.
+    """
+    created = F.col("op") == "create"
     return changes.select(
-        "id", "name", F.when((F.col("op") == "create") & F.col("name_type").isNull(), "forename").otherwise(F.col("name_type")).alias("name_type"), "country_code", "gender_code",
-        F.when(F.col("year").isNotNull(), F.make_date(F.col("year"), F.lit(1), F.lit(1))).alias("year"),
-        "count", "notes",
-    )
+        F.when(created, F.col("change_id") + FIRST_CREATED_ID).otherwise(F.col("entry_id")).alias("id"), "name",
+        F.when(created & F.col("name_type").isNull(), "forename").otherwise(F.col("name_type")).alias("name_type"), "country_code", "gender_code",
+        F.when(F.col("year").isNotNull(), F.make_date(F.col("year"), F.lit(1), F.lit(1))).alias("year"), "count", "notes", *extra)
 
 
 def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,12 +76,7 @@ def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> tuple[DataFra
     checked = distinct.withColumn("_reason", F.when(F.col("op").isin("create", "update"), first_failing(entry_rules())))
     valid = checked.filter(F.col("_reason").isNull())
 
-    # Creates: a fresh id above every id in the snapshot or the change set, derived from the unique
-    # change_id, so no global ordering is needed to number them.
-    max_id = entries.select(F.max("id")).scalar()
-    max_ref = distinct.select(F.max("entry_id")).scalar()
-    base = F.greatest(F.coalesce(max_id, F.lit(0)), F.coalesce(max_ref, F.lit(0)))
-    created = _as_entry(valid.filter(F.col("op") == "create").withColumn("id", (base + F.col("change_id")).cast("bigint")))
+    created = as_entries(valid.filter(F.col("op") == "create"))
 
     # Updates and deletes, per id, in order. An edit applies when the id exists in the snapshot and no
     # earlier applied delete removed it; later edits of a deleted id are not found.
@@ -79,7 +88,7 @@ def apply_entry_changes(entries: DataFrame, changes: DataFrame) -> tuple[DataFra
     ev = ev.withColumn("_applied", F.coalesce(F.col("_exists"), F.lit(False)) & (first_delete.isNull() | (step <= first_delete)))
     latest = Window.partitionBy("id").orderBy(F.col("changed_at").desc(), F.col("change_id").desc())
     last = ev.filter("_applied").withColumn("_r", F.row_number().over(latest)).filter(F.col("_r") == 1)
-    updated = _as_entry(last.filter(F.col("op") == "update"))
+    updated = as_entries(last.filter(F.col("op") == "update"))
     touched = last.select("id")
     snapshot = (entries.select(*ENTRY_COLUMNS).join(touched, "id", "left_anti")
                 .unionByName(updated.select(*ENTRY_COLUMNS)).unionByName(created.select(*ENTRY_COLUMNS)))

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nomina.session import broadcast_if_small
 from nomina.sources import landing as L
 
 # Header a converted file must carry, per source.
@@ -107,6 +108,17 @@ def route_files(landing: DataFrame, gate: DataFrame) -> DataFrame:
     return files.withColumn("cause", cause).select("file_id", "source_id", "path", "from_tier", tier.alias("to_tier"), "cause", reason.alias("reason"))
 
 
+def move_files(landing: DataFrame, tiers: DataFrame, only: bool = False) -> DataFrame:
+    """Landed files with the path and tier that `tiers` (file_id, to_tier) gives them; with `only`, just these files.
+
+    Only ids and tiers move between tasks where they are few enough to broadcast; the contents stay.
+    """
+    files = landing.join(broadcast_if_small(tiers), "file_id", "inner" if only else "left")
+    tier = F.coalesce("to_tier", "tier")
+    path = F.replace("path", F.concat(F.lit("/"), "tier", F.lit("/")), F.concat(F.lit("/"), tier, F.lit("/")))
+    return files.withColumns({"path": path, "tier": tier}).select(*landing.columns)
+
+
 def validate_files(landing: DataFrame, targets: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Converted CSVs: zero-byte files are rejected; target columns missing from the header only warn."""
     targets = dict(TARGET_COLUMNS if targets is None else targets)

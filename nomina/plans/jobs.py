@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from nomina import config
 from nomina.functions.names import clean_name, is_valid_name
 from nomina.operators import quality
-from nomina.plans import analytics, lookups, metrics, spelling
+from nomina.plans import analytics, lookups, metrics, pipeline, spelling
 from nomina.plans.model import NameModel
+from nomina.session import has_warehouse
+from nomina.sources.store import TableStore
 
 # Example parameters for the parameterised lookups.
 EXAMPLE_FORENAME = "Emvan"
@@ -27,7 +29,15 @@ EXAMPLE_FEMALE_NAME = "Emvan"
 
 
 def _model(spark: SparkSession, base_dir: str, **kw) -> NameModel:
-    return NameModel(spark, base_dir, **kw)
+    """The tables of a directory; facts and rankings are stored and used again if the session names a shared folder."""
+    store = TableStore.of(spark, base_dir, "facts") if has_warehouse(spark) else None
+    return NameModel(spark, base_dir, store=store, **kw)
+
+
+def _write_staged(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    m, store = _model(spark, base_dir), TableStore.of(spark, base_dir)
+    store.replace(f"rejected_{kind}", getattr(m, f"rejected_{kind}"))
+    return store.replace(f"staged_{kind}", getattr(m, f"staged_{kind}"))
 
 
 # ---------------------------------------------------------------- cleaning and staging
@@ -49,11 +59,7 @@ def clean_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_forenames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the staged and the rejected forenames to the store; returns the staged ones."""
-    from nomina.plans.publish import write_staged
-    from nomina.sources.store import TableStore
-
-    m = _model(spark, base_dir)
-    return write_staged(TableStore(spark), "forenames", m.staged_forenames, m.rejected_forenames)
+    return _write_staged(spark, base_dir, "forenames")
 
 
 def reject_forenames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,11 +68,7 @@ def reject_forenames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_surnames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the staged and the rejected surnames to the store; returns the staged ones."""
-    from nomina.plans.publish import write_staged
-    from nomina.sources.store import TableStore
-
-    m = _model(spark, base_dir)
-    return write_staged(TableStore(spark), "surnames", m.staged_surnames, m.rejected_surnames)
+    return _write_staged(spark, base_dir, "surnames")
 
 
 def reject_surnames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -299,16 +301,11 @@ def year_coverage_matrix(spark, base_dir):
     return metrics.year_coverage_matrix(analytics.year_coverage(m.forenames, m.countries))
 
 
-def dashboard_metrics(spark, base_dir):
-    """All metrics of the dashboard; the facts and rankings that its datasets share are built and stored once."""
-    from nomina.sources.store import TableStore
-
-    m, store = _model(spark, base_dir), TableStore(spark)
-    for name in ("forenames", "surnames", "forename_rankings", "surname_rankings"):
-        store.write(f"dashboard_{name}", getattr(m, name))
-        setattr(m, name, store.read(f"dashboard_{name}"))
+def analytic_datasets(spark, base_dir) -> dict[str, DataFrame]:
+    """Every named analytic result, as plans over shared facts and rankings."""
+    m = _model(spark, base_dir)
     t, places, people = m.tables, (m.countries,), (m.countries, m.genders)
-    return metrics.dashboard_metrics({
+    return {
         "latest_forename_rankings": analytics.latest_forename_rankings(m.forename_rankings, *people),
         "latest_surname_rankings": analytics.latest_surname_rankings(m.surname_rankings, *places),
         "forename_rates": analytics.forename_rates(m.forenames, *people),
@@ -328,7 +325,12 @@ def dashboard_metrics(spark, base_dir):
         "rejected_summary": quality.rejected_summary(m.rejected, t.file_log),
         "forename_share_series": analytics.forename_share_series(m.forenames, *people),
         "top_name_share": analytics.top_name_share(m.forename_rankings, m.forenames, *people),
-    })
+    }
+
+
+def dashboard_metrics(spark, base_dir):
+    """All metrics of the dashboard, per country where a dataset has one."""
+    return metrics.dashboard_metrics(analytic_datasets(spark, base_dir))
 
 
 # ---------------------------------------------------------------- quality
@@ -397,8 +399,10 @@ def source_freshness(spark, base_dir, as_of: str = "2027-01-01 00:00:00"):
 
 
 def gate_source_files(spark, base_dir):
+    """Judge the files of each source's latest batch, store where they go, and mark failed ones in the stored ledger."""
     m = _model(spark, base_dir)
-    return quality.gate_source_files(m.tables.file_log, m.rejected)
+    gate = quality.gate_source_files(m.tables.file_log, m.rejected)
+    return pipeline.record_gate(TableStore.of(spark, base_dir), m.tables.file_log, gate).drop("routed_at")
 
 
 def check_not_null(spark, base_dir):
@@ -452,21 +456,19 @@ def check_member_present(spark, base_dir, codes=("GB-NIR",)):
 
 
 def publish_forename_marts(spark, base_dir):
-    """Write the forename fact and rankings to the store; returns the committed rankings."""
-    from nomina.plans.publish import publish_forename_marts as publish
-    from nomina.sources.store import TableStore
+    """Replace the stored forename fact and rankings in full; returns the rankings."""
+    from nomina.operators.marts import forename_rankings
 
-    cols = ["name", "gender_id", "country_id", "year", "count", "rank", "pct_of_year_total"]
-    return publish(_model(spark, base_dir), TableStore(spark)).select(*cols)
+    store = TableStore.of(spark, base_dir)
+    return store.replace("forename_rankings", forename_rankings(store.replace("forenames", _model(spark, base_dir).forenames, ("country_id",))))
 
 
 def publish_surname_marts(spark, base_dir):
-    """Write the surname fact and rankings to the store; returns the committed rankings."""
-    from nomina.plans.publish import publish_surname_marts as publish
-    from nomina.sources.store import TableStore
+    """Replace the stored surname fact and rankings in full; returns the rankings."""
+    from nomina.operators.marts import surname_rankings
 
-    cols = ["name", "country_id", "year", "count", "rank", "pct_of_year_total"]
-    return publish(_model(spark, base_dir), TableStore(spark)).select(*cols)
+    store = TableStore.of(spark, base_dir)
+    return store.replace("surname_rankings", surname_rankings(store.replace("surnames", _model(spark, base_dir).surnames, ("country_id",))))
 
 
 # ---------------------------------------------------------------- landing store and files
@@ -512,9 +514,15 @@ def detect_changes(spark, base_dir, force: bool = False):
 
 
 def header_contract(spark, base_dir):
+    """Check the headers of converted files, and store failing files and their twins under the rejected tier."""
     from nomina.operators import ledger
 
-    return ledger.header_contract(_landing(spark, base_dir))
+    landing, store = _landing(spark, base_dir), TableStore.of(spark, base_dir)
+    checked = store.replace("checked_headers", ledger.header_contract(landing))
+    rejected = ledger.rejected_by_header(checked, landing).select("path", F.col("tier").alias("to_tier"))
+    files = landing.filter("tier = 'converted'").join(rejected.distinct(), "path").select("file_id", "to_tier")
+    store.replace("files_with_bad_headers", ledger.move_files(landing, files, only=True))
+    return checked
 
 
 def file_revisions(spark, base_dir):
@@ -530,21 +538,13 @@ def route_landing_files(spark, base_dir):
     the gate marked as rejected; returns where each file went.
     """
     from nomina.operators import ledger
-    from nomina.sources.store import TableStore
 
-    m, store = _model(spark, base_dir), TableStore(spark)
+    m, store = _model(spark, base_dir), TableStore.of(spark, base_dir)
     landing, log = m.tables.landing_files, m.tables.file_log
-    store.write("gate_routing", quality.gate_source_files(log, m.rejected).withColumn("routed_at", F.current_timestamp()))
-    gate = store.read("gate_routing")
-    store.write("file_routes", ledger.route_files(landing, gate))
-    routes = store.read("file_routes")
-
-    moved = landing.join(routes.select("file_id", "to_tier"), "file_id")
-    path = F.replace("path", F.concat(F.lit("/"), "tier", F.lit("/")), F.concat(F.lit("/"), "to_tier", F.lit("/")))
-    store.write("landing_files", moved.withColumn("path", path).withColumn("tier", F.col("to_tier")).select(*landing.columns), partition_by=["tier"])
-    store.write("rejected_files", routes.filter("cause IS NOT NULL").withColumn("rejected_at", F.current_timestamp()))
-    failed = gate.filter("NOT passed").select(F.col("file_log_id").alias("id"), F.lit("rejected").alias("failed")).distinct()
-    store.write("file_log", log.join(failed, "id", "left").withColumn("status", F.coalesce("failed", "status")).select(*log.columns))
+    gate = pipeline.record_gate(store, log, quality.gate_source_files(log, m.rejected))
+    routes = store.replace("file_routes", ledger.route_files(landing, gate))
+    store.replace("rejected_files", routes.filter("cause IS NOT NULL").withColumn("rejected_at", F.current_timestamp()))
+    store.replace("landing_files", ledger.move_files(landing, routes.select("file_id", "to_tier")), ("tier",))
     return routes.drop("reason")
 
 
@@ -658,13 +658,12 @@ def convert_pxstat_surnames(spark, base_dir, value_meaning: str = "rank"):
 def convert_landing_files(spark, base_dir, write: bool = True):
     """Convert every landed file; with `write`, also store one conformed CSV set per input file."""
     from nomina.sources import converters as C
-    from nomina.sources.store import TableStore
 
     out = C.convert_landing_files(_landing(spark, base_dir), _sheets(spark, base_dir))
-    if write:
-        store = TableStore(spark)
-        store.write("converted_files", out.repartition("path"), partition_by=["source_id", "path"],
-                    fmt="csv", header="true", encoding="UTF-8", escape='"')
+    if write:  # converted once, then written in both forms
+        store = TableStore.of(spark, base_dir)
+        out = store.replace("converted_rows", out)
+        store.write_csv("converted_files", out.repartition("source_id", "path"), "source_id", "path")
     return out
 
 
@@ -708,14 +707,12 @@ def merge_prefer_ranked(spark, base_dir):
 def harvest_surname_lists(spark, base_dir, write: bool = True):
     """Both merged surname lists; with `write`, each list is also stored as CSV with a header."""
     from nomina.sources import pages as P
-    from nomina.sources.store import TableStore
 
     out = P.harvest_surname_lists(spark, _pages(spark, base_dir))
     if write:
-        store = TableStore(spark)
-        for name in ("ni", "wales"):
-            store.write(f"surname_list_{name}", out.filter(F.col("list") == name).drop("list"), fmt="csv",
-                        header="true", encoding="UTF-8", escape='"')
+        store = TableStore.of(spark, base_dir)
+        out = store.replace("surname_lists", out)
+        store.write_csv("surname_list_files", out, "list")
     return out
 
 
@@ -731,15 +728,13 @@ def validate_user_entries(spark, base_dir):
 def apply_entry_changes(spark, base_dir, write: bool = True):
     """The snapshot after the change set; with `write`, the snapshot and the problem report are stored."""
     from nomina.operators import entries
-    from nomina.sources.store import TableStore
 
     t = _model(spark, base_dir).tables
     snapshot, report = entries.apply_entry_changes(t.user_entries, t.entry_changes)
     if write:
-        store = TableStore(spark)
-        store.write("entry_change_report", report)
-        store.write("user_entries", snapshot)
-        return store.read("user_entries")
+        store = TableStore.of(spark, base_dir)
+        store.replace("entry_change_report", report)
+        return store.replace("user_entries", snapshot)
     return snapshot
 
 
@@ -748,16 +743,13 @@ def apply_entry_changes(spark, base_dir, write: bool = True):
 
 def run_all_sources(spark, base_dir, write: bool = True):
     """Stage, quarantine, gate and publish every source; one report row per source."""
-    from nomina.plans import pipeline
-    from nomina.sources.store import TableStore
 
-    return pipeline.run_all_sources(spark, _model(spark, base_dir), TableStore(spark) if write else None)
+    return pipeline.run_all_sources(_model(spark, base_dir), TableStore.of(spark, base_dir, "published") if write else None)
 
 
 def stage_with_repeated_loads(spark, base_dir):
     """Staged forenames from each file's current load only."""
     from nomina.operators import staging
-    from nomina.plans import pipeline
 
     t = _model(spark, base_dir).tables
     return staging.stage_forenames(pipeline.current_load_rows(t.raw_forenames, t.file_log))
@@ -766,8 +758,6 @@ def stage_with_repeated_loads(spark, base_dir):
 def publish_excluding_failed_files(spark, base_dir, write: bool = True):
     """Forename rankings built without the rows of files that failed the gate."""
     from nomina.operators import marts, staging
-    from nomina.plans import pipeline
-    from nomina.sources.store import TableStore
 
     m = _model(spark, base_dir)
     gate = quality.gate_source_files(m.tables.file_log, m.rejected)
@@ -775,20 +765,15 @@ def publish_excluding_failed_files(spark, base_dir, write: bool = True):
     fact = marts.forename_fact(staging.stage_forenames(raw), m.countries, m.genders, m.min_year)
     rankings = marts.forename_rankings(fact)
     if write:
-        store = TableStore(spark)
-        store.write("forename_rankings_gated", rankings, partition_by=["country_id"])
-        return store.read("forename_rankings_gated").select(*rankings.columns)
+        return TableStore.of(spark, base_dir).replace("forename_rankings_gated", rankings, ("country_id",))
     return rankings
 
 
 def ingest_landing_files(spark, base_dir, force: bool = False, write: bool = True):
     """Load changed sources' validated CSVs with lineage and ledger rows; unchanged sources are skipped."""
-    from nomina.plans import pipeline
-    from nomina.sources.store import TableStore
 
     t = _model(spark, base_dir).tables
-    out = pipeline.ingest_landing_files(spark, t.landing_files, t.file_log, TableStore(spark) if write else None, force)
-    return out.select("source_id", "filename", "file_hash", "file_size_bytes", "status", "row_count", "forced", "error_message")
+    return pipeline.ingest_landing_files(t.landing_files, t.file_log, TableStore.of(spark, base_dir, "loads") if write else None, force)
 
 
 def list_dimensions(spark, base_dir):
@@ -818,23 +803,12 @@ def custom_converter(spark, base_dir, source_id: str = "england"):
     return C.apply_custom_converter(_landing(spark, base_dir), source_id, converter)
 
 
-def _store_for(spark, base_dir: str, stream: str):
-    """A store for one stream over one folder, so that streams over different folders don't mix."""
-    import hashlib
-
-    from nomina.session import warehouse_root
-    from nomina.sources.store import TableStore
-
-    return TableStore(spark, f"{warehouse_root(spark)}/{stream}-{hashlib.sha256(base_dir.encode()).hexdigest()[:12]}")
-
-
 def refresh_on_arrival(spark, base_dir):
     """Load, gate and publish landed files as they arrive, to the end of the input; returns the files now loaded."""
     from nomina.streaming import arrivals
 
-    t = _model(spark, base_dir).tables
-    store = _store_for(spark, t.base_dir, "arrivals")
-    arrivals.refresh_on_arrival(spark, t.base_dir, store, t.base_dir, file_glob="landing_files.parquet").awaitTermination()
+    t, store = _model(spark, base_dir).tables, TableStore.of(spark, base_dir, "arrivals")
+    arrivals.refresh_on_arrival(spark, t.base_dir, store, t.path("landing_files")).awaitTermination()
     return arrivals.current_files(t.landing_files, t.file_log, store)
 
 
@@ -842,13 +816,6 @@ def stream_entry_changes(spark, base_dir):
     """Run the entry-change stream over the change table to the end of its input; returns the snapshot."""
     from nomina.streaming.entries import current_entries, maintain_entries
 
-    t = _model(spark, base_dir).tables
-    store = _store_for(spark, t.base_dir, "entries")
-    query = maintain_entries(spark, t.user_entries, t.base_dir, store, file_glob="entry_changes.parquet")
-    query.awaitTermination()
-    out = current_entries(store)
-    if out is None:
-        from nomina.operators.entries import apply_entry_changes
-
-        out, _ = apply_entry_changes(t.user_entries, t.entry_changes.limit(0))
-    return out
+    t, store = _model(spark, base_dir).tables, TableStore.of(spark, base_dir, "entries")
+    maintain_entries(spark, t.path("entry_changes"), store).awaitTermination()
+    return current_entries(t.user_entries, store)

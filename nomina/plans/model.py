@@ -1,8 +1,8 @@
-"""The derived tables of one data directory, built lazily and shared by queries.
+"""The derived tables of one data directory, shared by queries.
 
-A `NameModel` holds logical plans only; nothing runs until a caller acts on a
-DataFrame. Queries that need the staged tables, facts or rankings take them
-from here so each plan is stated once.
+Staged and rejected rows are plans only; nothing runs until a caller acts on them. Facts and rankings
+are built once for each state of the raw tables and stored, if the model has a store: the many queries
+over them then read a small table of names and counts, not the raw texts.
 """
 
 from __future__ import annotations
@@ -10,16 +10,22 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nomina import config
 from nomina.operators import marts, staging
+from nomina.sources.store import TableStore
 from nomina.sources.tables import Tables
 
+# Tables that the facts are made from.
+_INPUTS = ("raw_forenames", "raw_surnames", "countries", "genders")
+
 
 class NameModel:
     def __init__(self, spark: SparkSession, base_dir: str, as_of: str = config.DEFAULT_AS_OF,
-                 min_year: int = config.MIN_FORENAME_YEAR):
+                 min_year: int = config.MIN_FORENAME_YEAR, store: TableStore | None = None):
         self.spark = spark
+        self.store = store
         self.tables = Tables(spark, base_dir)
         self.as_of = as_of
         self.min_year = min_year
@@ -61,20 +67,34 @@ class NameModel:
         cols = staging.REJECTED_COLUMNS
         return self.rejected_forenames.select(*cols).unionByName(self.rejected_surnames.select(*cols))
 
+    @cached_property
+    def _state(self) -> str:
+        """A text that changes with the files of the raw tables, and with the parameters of this model."""
+        paths = [self.tables.path(name) for name in _INPUTS if self.tables.has_table(name)]
+        files = self.spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")  # reads no content
+        total = F.sum(F.xxhash64("path", "length", "modificationTime", F.lit(self.as_of), F.lit(self.min_year)).cast("decimal(38,0)"))
+        return files.agg(F.hex(F.xxhash64(total, F.count("*")))).first()[0]
+
+    def _built_once(self, name: str, table: DataFrame) -> DataFrame:
+        if self.store is None:
+            return table
+        place = f"{name}-{self._state}"
+        return self.store.read(place, table.schema) if self.store.is_complete(place) else self.store.replace(place, table)
+
     @cached_property
     def forenames(self) -> DataFrame:
         """The published forename fact."""
-        return marts.forename_fact(self.staged_forenames, self.countries, self.genders, self.min_year)
+        return self._built_once("forenames", marts.forename_fact(self.staged_forenames, self.countries, self.genders, self.min_year))
 
     @cached_property
     def surnames(self) -> DataFrame:
         """The published surname fact."""
-        return marts.surname_fact(self.staged_surnames, self.countries)
+        return self._built_once("surnames", marts.surname_fact(self.staged_surnames, self.countries))
 
     @cached_property
     def forename_rankings(self) -> DataFrame:
-        return marts.forename_rankings(self.forenames)
+        return self._built_once("forename_rankings", marts.forename_rankings(self.forenames))
 
     @cached_property
     def surname_rankings(self) -> DataFrame:
-        return marts.surname_rankings(self.surnames)
+        return self._built_once("surname_rankings", marts.surname_rankings(self.surnames))

@@ -36,6 +36,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def has_warehouse(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for tables."""
+    return bool(spark.conf.get(WAREHOUSE_CONF, None) or checkpoint_dir(spark))
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write.
 

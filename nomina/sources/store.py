@@ -1,87 +1,69 @@
-"""A versioned table store in a shared folder.
+"""Tables that jobs keep for one data folder: plain Parquet folders that Spark writes.
 
-Each write goes to a fresh version directory; only after the data is fully
-written is a row appended to the store's commit log. Readers follow the log to
-the latest committed version, so a failed or interrupted write never replaces
-readable data, and a rerun after a lost executor just writes a new version.
+A data folder has tables of its own, so jobs over different folders never touch each other's. Where a
+table is split by source or country, a job replaces only the parts that it has new rows for; Spark
+moves them in place when all of them are written, so a failed job leaves the old ones readable.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nomina.session import warehouse_root
 
-COMMIT_SCHEMA = "table_name string, version string, path string, rows bigint, committed_at timestamp, schema_json string"
-
-
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = (root or warehouse_root(spark)).rstrip("/")
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def of(cls, spark: SparkSession, base_dir: str, area: str = "tables") -> TableStore:
+        """The tables kept for a data folder; different areas hold different tables of the same names."""
+        folder = base_dir.rstrip("/")
+        digest = hashlib.sha256(folder.encode()).hexdigest()[:12]
+        return cls(spark, f"{warehouse_root(spark)}/{folder.rsplit('/', 1)[-1]}-{digest}/{area}")
 
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commit_log"
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-    def commits(self) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The stored table, or None where nothing is stored."""
+        if not self._exists(self.path(name)):
+            return None
+        if schema:
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:  # a table split into parts has no file while it has no rows
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            return None
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None, fmt: str = "parquet", fingerprint: str | None = None,
-              **options) -> str:
-        """Write `df` as a new version of table `name` and commit it; returns the version path.
+    def is_complete(self, name: str) -> bool:
+        """Whether a job has written the whole table to its end."""
+        return self._exists(f"{self.path(name)}/_SUCCESS")
 
-        A `fingerprint` is kept at the end of the version name so a later run
-        can tell that this input was already processed.
-        """
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + (fingerprint or uuid.uuid4().hex[:8])
-        path = f"{self.root}/{name}/v={version}"
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer = out.write.mode("errorifexists").format(fmt).options(**options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        schema = df.schema
-        rows = self.spark.read.schema(schema).format(fmt).options(**options).load(path).count() if fmt == "parquet" else None
-        commit = self.spark.createDataFrame(
-            [(name, version, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), schema.json())], COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(self.commit_log)
-        return path
+    def _exists(self, path: str) -> bool:
+        file = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return file.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
 
-    def current(self, name: str, fingerprint: str = ""):
-        """The commit row of the latest version of a table, or of the latest one with `fingerprint`; None if there is none."""
-        latest = (
-            self.commits().filter((F.col("table_name") == name) & F.col("version").endswith(fingerprint))
-            .orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("path", "schema_json").limit(1).collect()
-        )
-        return latest[0] if latest else None
+    def replace(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Replace the whole table; returns it as stored."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
-    def current_path(self, name: str) -> str | None:
-        row = self.current(name)
-        return None if row is None else row["path"]
+    def replace_parts(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Replace only the parts that `rows` has rows for; returns the whole table as stored."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
-    def read(self, name: str, fmt: str = "parquet", fingerprint: str = "") -> DataFrame | None:
-        """The latest committed version, read with the schema it was written with (so empty tables read too)."""
-        row = self.current(name, fingerprint)
-        if row is None:
-            return None
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(row["schema_json"]))).format(fmt).load(row["path"])
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.path(name))
 
-    def read_appended(self, name: str) -> DataFrame:
-        """The rows of all committed versions of a Parquet table whose versions hold only what is new."""
-        paths = [r["path"] for r in self.commits().filter(F.col("table_name") == name).select("path").collect()]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(self.current(name)["schema_json"]))).parquet(*paths)
+    def write_csv(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Write rows as CSV files with a header, in a folder for each value of the given columns."""
+        rows.write.mode("overwrite").partitionBy(*partition_by).csv(self.path(name), header=True, encoding="UTF-8", escape='"')

@@ -11,9 +11,21 @@ from nomina import config
 from nomina.session import DIMENSION_BROADCAST_ROWS, bounded_count, broadcast_if_small
 
 
+def table_path(base_dir: str, name: str) -> str:
+    """Where a data directory holds a table: one Parquet file, or a folder of them."""
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read `<base_dir>/<name>.parquet`; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read a table of a data directory; Catalyst prunes columns and pushes filters into the scan."""
+    return spark.read.parquet(table_path(base_dir, name))
+
+
+def stream_table(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read a table as a stream of its files, whether it is a folder that grows or a single file."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**options)
+    return reader.parquet(f"{folder}/[{name[0]}]{name[1:]}")  # a pattern may name a file, a plain path only a folder
 
 
 COUNTRY_SCHEMA = T.StructType([
@@ -45,6 +57,9 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def path(self, name: str) -> str:
+        return table_path(self.base_dir, name)
+
     def has_table(self, name: str) -> bool:
         try:
             self.table(name).schema

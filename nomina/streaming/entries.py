@@ -1,50 +1,53 @@
 """The user entry snapshot maintained from a stream of change requests.
 
-Each micro-batch appends its requests to a log of all requests seen (one row
-per change_id), then rebuilds the snapshot from the base snapshot and that log
-with the batch operator, so the result does not depend on batch boundaries or
-on requests arriving out of order. The streaming checkpoint and the commit log
-of the table store make a restart resume after the last committed batch;
-a batch that was already committed is skipped, so no request is applied twice.
+The stream keeps one small state for each entry: its latest valid update, and whether any request
+deleted it. That settles the entry whatever order the requests arrive in, and repeated requests change
+nothing. Each micro-batch stores the states of the entries that it touched; the snapshot is what the
+latest state of each entry makes of the entries that were there before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from nomina.operators.entries import apply_entry_changes
+from nomina.operators import entries as E
 from nomina.sources.store import TableStore
+from nomina.sources.tables import stream_table
 
 
-def maintain_entries(spark: SparkSession, base_entries: DataFrame, changes_dir: str, store: TableStore,
-                     file_glob: str = "*.parquet", trigger_once: bool = True, max_files_per_trigger: int | None = None):
-    """Start (and, with `trigger_once`, run to the end of the available input) the maintenance stream.
+def entry_states(changes: DataFrame) -> DataFrame:
+    """For each entry that valid requests create, update or delete: its latest content, and whether it was deleted."""
+    valid = E.valid_changes(changes)
+    content = F.when(F.col("op") != "delete", F.struct("changed_at", "change_id", *E.ENTRY_COLUMNS[1:]))
+    return E.as_entries(valid, "op", "changed_at", "change_id").groupBy("id").agg(
+        F.max(content).alias("latest"), F.max(F.col("op") == "delete").alias("deleted"), F.max(F.col("op") == "create").alias("created"))
 
-    Change requests arrive as Parquet files in `changes_dir` whose names match
-    `file_glob`. Returns the streaming query handle.
+
+def maintain_entries(spark: SparkSession, changes: str, store: TableStore, trigger_once: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream over the table of requests `changes`, a folder that grows or one file.
+
+    With `trigger_once` it ends when all requests that have arrived are processed. A batch that is
+    repeated after a stop replaces what it stored before.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(changes_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(changes_dir)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        marker = f"entries-batch-{batch_id:012d}"
-        if not store.commits().filter(F.col("version").endswith(marker)).isEmpty():
-            return
-        store.write("entry_change_log", batch)
-        log = store.read_appended("entry_change_log").dropDuplicates(["change_id"])
-        snapshot, report = apply_entry_changes(base_entries, log)
-        store.write("entry_change_report", report)
-        store.write("user_entries_live", snapshot, fingerprint=marker)
-
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store.root}/_streams/entries")
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def current_entries(store: TableStore) -> DataFrame | None:
-    """The latest snapshot written by the stream."""
-    return store.read("user_entries_live")
+    options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+
+    def keep(states: DataFrame, number: int) -> None:
+        store.replace_parts("entry_states", states.withColumn("batch", F.lit(number)), "batch")
+
+    states = entry_states(stream_table(spark, changes, **options))
+    writer = states.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", store.path("_streams/entries"))
+    return (writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")).start()
+
+
+def current_entries(entries: DataFrame, store: TableStore) -> DataFrame:
+    """The snapshot `entries` with all requests applied that the stream has processed."""
+    states = store.read("entry_states")
+    if states is None:
+        return entries.select(*E.ENTRY_COLUMNS)
+    last = states.groupBy("id").agg(F.max_by(F.struct("latest", "deleted", "created"), "batch").alias("last")).select("id", "last.*")
+    present = last.filter("latest IS NOT NULL AND NOT deleted")
+    replaced = present.filter("created").unionByName(present.join(entries.select("id"), "id", "left_semi").filter("NOT created"))
+    return entries.select(*E.ENTRY_COLUMNS).join(last, "id", "left_anti").unionByName(replaced.select("id", *[f"latest.{c}" for c in E.ENTRY_COLUMNS[1:]]))

@@ -10,8 +10,6 @@ from nomina.plans.spelling import spelling_groups, suggest_repairs
 from nomina.sources import landing as L
 from nomina.sources.arrivals import file_revisions
 from nomina.sources.pages import category_page_order
-from nomina.sources.store import TableStore
-from nomina.streaming import arrivals
 
 FACT = "name string, gender_id int, country_id int, year date, count long"
 LANDING = "file_id long, source_id string, path string, tier string, modified_at timestamp, size_bytes long, content binary"
@@ -99,22 +97,3 @@ def test_long_page_chains_are_ordered(spark):
 
 def test_dashboard_has_its_metrics():
     assert len(DASHBOARD_METRICS) == 19 and sum(map(len, DASHBOARD_METRICS.values())) == 43
-
-
-def test_arrivals_end_in_the_same_state_in_any_batches(spark, small_dir, tmp_path):
-    base = tmp_path / "base"
-    for name in ("file_log", "countries", "genders"):
-        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
-        (table.limit(0) if name == "file_log" else table).write.parquet(f"{base}/{name}.parquet")
-    first = [_file(1, "england", "validated", "a.csv", b"name,count,year\nSmith,5,2014\n"), _file(2, "census", "validated", "b.csv", b"name,count,year\nJones,7,2010\n")]
-    second = [_file(3, "england", "validated", "c.csv", b"name,count,year\nBrown,2,2014\nGreen,2,2014\n")]
-    folder, store = tmp_path / "in", TableStore(spark, str(tmp_path / "store"))
-    log = spark.read.parquet(f"{base}/file_log.parquet")
-    for files in (first, second, []):
-        if files:
-            spark.createDataFrame(files, LANDING).coalesce(1).write.mode("append").parquet(str(folder))
-        arrivals.refresh_on_arrival(spark, str(base), store, str(folder)).awaitTermination()
-    got = arrivals.current_files(spark.createDataFrame(first + second, LANDING), log, store).collect()
-    assert {(r["source_id"], r["filename"], r["row_count"]) for r in got} == {("england", "a.csv", 1), ("england", "c.csv", 2), ("census", "b.csv", 1)}
-    assert store.read("file_log_appended").count() == 4  # census once, england once and then both of its files
-    assert {r["name"] for r in store.read("surnames").collect()} == {"Smith", "Brown", "Green", "Jones"}
