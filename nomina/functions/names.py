@@ -106,14 +106,14 @@ def _accent_folding_table() -> tuple[str, str]:
     by hand: Ł, Ø, Đ, Æ, Œ, Þ and ß (and their lower-case forms).
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
             src.append(ch)
             dst.append(base)
     extra = {"Ł": "L", "ł": "l", "Ø": "O", "ø": "o", "Đ": "D", "đ": "d", "Æ": "A", "æ": "a",
-             "Œ": "O", "œ": "o", "Þ": "T", "þ": "t", "ß": "s"}
+             "Œ": "O", "œ": "o", "Þ": "T", "þ": "t", "ß": "s", "ẞ": "S"}
     for ch, base in extra.items():
         if ch not in src:
             src.append(ch)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nomina.functions.names import folded_initial
 from nomina.functions.numbers import exact_round, per_million, share_pct
+from nomina.operators import marts
 from nomina.operators.relational import (
     latest_period,
     multi_period_only,
@@ -122,19 +123,32 @@ def name_diversity(rankings: DataFrame, countries: DataFrame, genders: DataFrame
     )
 
 
-def approx_unique_names(rankings: DataFrame, countries: DataFrame, genders: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Distinct names per country, gender and year from mergeable HLL sketches.
+SKETCH_LG_K = 14
+SKETCH_KEYS = ("source_id", "iso_alpha2", "country_subdivision", "gender_code", "year")
 
-    A sketch keeps exact coupons while a group is small, so small groups come
-    out exact; larger ones are within about 1% (lgK=14). Sketches merge, so
-    partial aggregation happens before the shuffle.
+
+def name_sketches(accepted: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """A small sketch of the names of each source, place, gender and year, from accepted rows as they are.
+
+    Rows need no deduplication, as a name counts once however often a sketch has seen it.
     """
-    agg = rankings.groupBy("country_id", "gender_id", "year").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).alias("approx_unique_names")
-    )
-    labelled = with_gender_labels(with_country_labels(agg, countries, code_as=None), genders)
-    return labelled.select("country", "gender", year_int().alias("year"),
-                           F.col("approx_unique_names").cast("bigint").alias("approx_unique_names"))
+    return accepted.filter("birth_count > 0").groupBy(*SKETCH_KEYS).agg(F.hll_sketch_agg("name", lg_k).alias("sketch"))
+
+
+def estimate_names(sketches: DataFrame, *by: str) -> DataFrame:
+    """Distinct names for any coarser grouping, from merged sketches.
+
+    Small sketches are exact, as they list what they have seen; large ones are within about 1 %.
+    """
+    return sketches.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_unique_names"))
+
+
+def approx_unique_names(sketches: DataFrame, countries: DataFrame, genders: DataFrame, min_year: int) -> DataFrame:
+    """Estimated distinct names per country, gender and year of the published names."""
+    published = sketches.filter(F.year("year") >= min_year)
+    placed = marts.resolve_gender(marts.resolve_country(published, countries), genders)
+    labelled = with_gender_labels(with_country_labels(estimate_names(placed, "country_id", "gender_id", "year"), countries, code_as=None), genders)
+    return labelled.select("country", "gender", year_int().alias("year"), "approx_unique_names")
 
 
 def gender_neutral_names(fact: DataFrame, countries: DataFrame, genders: DataFrame, min_count: int = 10,

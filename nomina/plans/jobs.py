@@ -9,6 +9,8 @@ defaults are only examples.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +116,7 @@ def name_diversity(spark, base_dir):
 
 def approx_unique_names(spark, base_dir):
     m = _model(spark, base_dir)
-    return analytics.approx_unique_names(m.forename_rankings, m.countries, m.genders)
+    return analytics.approx_unique_names(m.name_sketches, m.countries, m.genders, m.min_year)
 
 
 def gender_neutral_names(spark, base_dir):
@@ -267,13 +269,11 @@ def compare_names(spark, base_dir, names: str = EXAMPLE_COMPARE, country: str =
 # ---------------------------------------------------------------- metrics and charts
 
 
-def metric_query(spark, base_dir, dimensions=("country", "gender"),
-                 metric_defs=None, filters=(), row_limit=None):
-    """Named metrics over the forename rates dataset; by default births and distinct names per country and gender."""
-    m = _model(spark, base_dir)
-    dataset = analytics.forename_rates(m.forenames, m.countries, m.genders)
+def metric_query(spark, base_dir, dataset="forename_rates", dimensions=("country", "gender"),
+                 metric_defs=None, filters=(), row_limit=None, totals=True):
+    """Named metrics over any analytic dataset, with totals; by default births and distinct names per country and gender."""
     metric_defs = metric_defs or {"total_count": ("sum", "count"), "distinct_names": ("count_distinct", "name")}
-    return metrics.metric_query(dataset, list(dimensions), metric_defs, filters, row_limit)
+    return metrics.metric_query(analytic_datasets(spark, base_dir)[dataset](), list(dimensions), metric_defs, filters, row_limit, totals=totals)
 
 
 def metric_series(spark, base_dir, male_name: str = EXAMPLE_MALE_NAME, female_name: str = EXAMPLE_FEMALE_NAME):
@@ -301,36 +301,36 @@ def year_coverage_matrix(spark, base_dir):
     return metrics.year_coverage_matrix(analytics.year_coverage(m.forenames, m.countries))
 
 
-def analytic_datasets(spark, base_dir) -> dict[str, DataFrame]:
-    """Every named analytic result, as plans over shared facts and rankings."""
+def analytic_datasets(spark, base_dir) -> dict[str, Callable[[], DataFrame]]:
+    """Every analytic result by name; calling it plans it over the shared facts and rankings."""
     m = _model(spark, base_dir)
     t, places, people = m.tables, (m.countries,), (m.countries, m.genders)
     return {
-        "latest_forename_rankings": analytics.latest_forename_rankings(m.forename_rankings, *people),
-        "latest_surname_rankings": analytics.latest_surname_rankings(m.surname_rankings, *places),
-        "forename_rates": analytics.forename_rates(m.forenames, *people),
-        "surname_rates": analytics.surname_rates(m.surnames, *places),
-        "forenames_by_country": analytics.forenames_by_country(m.forenames, *people),
-        "forename_year_coverage": analytics.year_coverage(m.forenames, *places),
-        "surname_year_coverage": analytics.year_coverage(m.surnames, *places),
-        "raw_source_counts": quality.raw_source_counts(spark, t.raw_forenames, t.raw_surnames),
-        "empty_sources": quality.empty_sources(spark, t.raw_forenames, t.raw_surnames),
-        "name_diversity": analytics.name_diversity(m.forename_rankings, *people),
-        "gender_neutral_names": analytics.gender_neutral_names(m.forenames, *people),
-        "cross_country_names": analytics.cross_country_names(m.forename_rankings, *people),
-        "signature_names": analytics.signature_names(m.forename_rankings, *people),
-        "biggest_movers": analytics.biggest_movers(m.forename_rankings, *people),
-        "letter_distribution": analytics.letter_distribution(m.forenames, *places),
-        "source_scorecard": quality.source_scorecard(spark, t.raw_forenames, t.raw_surnames, t.file_log),
-        "rejected_summary": quality.rejected_summary(m.rejected, t.file_log),
-        "forename_share_series": analytics.forename_share_series(m.forenames, *people),
-        "top_name_share": analytics.top_name_share(m.forename_rankings, m.forenames, *people),
+        "latest_forename_rankings": lambda: analytics.latest_forename_rankings(m.forename_rankings, *people),
+        "latest_surname_rankings": lambda: analytics.latest_surname_rankings(m.surname_rankings, *places),
+        "forename_rates": lambda: analytics.forename_rates(m.forenames, *people),
+        "surname_rates": lambda: analytics.surname_rates(m.surnames, *places),
+        "forenames_by_country": lambda: analytics.forenames_by_country(m.forenames, *people),
+        "forename_year_coverage": lambda: analytics.year_coverage(m.forenames, *places),
+        "surname_year_coverage": lambda: analytics.year_coverage(m.surnames, *places),
+        "raw_source_counts": lambda: quality.raw_source_counts(spark, t.raw_forenames, t.raw_surnames),
+        "empty_sources": lambda: quality.empty_sources(spark, t.raw_forenames, t.raw_surnames),
+        "name_diversity": lambda: analytics.name_diversity(m.forename_rankings, *people),
+        "gender_neutral_names": lambda: analytics.gender_neutral_names(m.forenames, *people),
+        "cross_country_names": lambda: analytics.cross_country_names(m.forename_rankings, *people),
+        "signature_names": lambda: analytics.signature_names(m.forename_rankings, *people),
+        "biggest_movers": lambda: analytics.biggest_movers(m.forename_rankings, *people),
+        "letter_distribution": lambda: analytics.letter_distribution(m.forenames, *places),
+        "source_scorecard": lambda: quality.source_scorecard(spark, t.raw_forenames, t.raw_surnames, t.file_log),
+        "rejected_summary": lambda: quality.rejected_summary(m.rejected, t.file_log),
+        "forename_share_series": lambda: analytics.forename_share_series(m.forenames, *people),
+        "top_name_share": lambda: analytics.top_name_share(m.forename_rankings, m.forenames, *people),
     }
 
 
 def dashboard_metrics(spark, base_dir):
     """All metrics of the dashboard, per country where a dataset has one."""
-    return metrics.dashboard_metrics(analytic_datasets(spark, base_dir))
+    return metrics.dashboard_metrics({name: plan() for name, plan in analytic_datasets(spark, base_dir).items()})
 
 
 # ---------------------------------------------------------------- quality
@@ -787,20 +787,12 @@ def list_dimensions(spark, base_dir):
 
 
 def custom_converter(spark, base_dir, source_id: str = "england"):
-    """A user converter registered for a source, applied to its landed files in place of the built-in one.
-
-    The example converter registered here reads England surname CSVs of every tier.
-    """
+    """Convert a source's files by a table function in place of the built-in conversion; here, one that reads surname lists."""
     from nomina.sources import converters as C
-    from nomina.sources import landing as L
-
-    def every_tier(files):
-        rows = L.read_mapped_csv(files, source_id, {"Surname": "name", "Count": "count"},
-                                 tiers=("raw", "archived", "converted", "validated", "done", "rejected"), columns=("name", "count"))
-        return rows.withColumn("source_id", F.lit(source_id))
+    from nomina.sources.readers import surname_list
 
-    converter = C.custom_converter(source_id) or every_tier
-    return C.apply_custom_converter(_landing(spark, base_dir), source_id, converter)
+    converters = {source_id: C.table_function_converter(surname_list()), **C.REGISTERED}
+    return C.convert_landing_files(_landing(spark, base_dir), _sheets(spark, base_dir), converters=converters).filter(F.col("source_id") == source_id)
 
 
 def refresh_on_arrival(spark, base_dir):

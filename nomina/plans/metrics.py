@@ -64,19 +64,26 @@ def metric(kind: str, column: str) -> Column:
 
 def metric_query(dataset: DataFrame, dimensions: Sequence[str], metrics: Mapping[str, tuple[str, str]],
                  filters: Sequence[tuple[str, str, object]] = (), row_limit: int | None = None,
-                 order_by: Sequence[str] | None = None) -> DataFrame:
+                 order_by: Sequence[str] | None = None, totals: bool = False) -> DataFrame:
     """Group a dataset by `dimensions` and evaluate named metrics under simple filters.
 
     `metrics` maps an output name to (aggregate, column); `filters` are
     (column, operator, value) with operators ==, !=, <, <=, >, >= and in.
-    A row limit applies after sorting by the dimensions (or `order_by`).
+    A row limit applies after sorting by the dimensions (or `order_by`). With
+    `totals`, every combination of fewer dimensions follows from the same pass:
+    `level` names those that a row is grouped by, and the others are NULL.
     """
     rows = dataset
     for column, op, value in filters:
         if op not in _OPERATORS:
             raise ValueError(f"unknown operator {op!r}")
         rows = rows.filter(_OPERATORS[op](F.col(column), value))
-    out = rows.groupBy(*dimensions).agg(*[metric(kind, col).alias(name) for name, (kind, col) in metrics.items()])
+    values = [metric(kind, col).alias(name) for name, (kind, col) in metrics.items()]
+    if totals and dimensions:
+        level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+        out = rows.cube(*dimensions).agg(level.alias("level"), *values)
+    else:
+        out = rows.groupBy(*dimensions).agg(*values)
     if row_limit is not None:
         out = out.orderBy(*(order_by or dimensions)).limit(row_limit)
     return out

@@ -91,6 +91,13 @@ class NameModel:
         """The published surname fact."""
         return self._built_once("surnames", marts.surname_fact(self.staged_surnames, self.countries))
 
+    @cached_property
+    def name_sketches(self) -> DataFrame:
+        """Mergeable sketches of the accepted forenames."""
+        from nomina.plans.analytics import name_sketches
+
+        return self._built_once("name_sketches", name_sketches(staging.staged_forename_rows(self.evaluated_forenames)))
+
     @cached_property
     def forename_rankings(self) -> DataFrame:
         return self._built_once("forename_rankings", marts.forename_rankings(self.forenames))

@@ -11,6 +11,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import types as T
 
+# Uncompressed bytes that are passed on together.
+BATCH_BYTES = 32 << 20
+
 MEMBER_SCHEMA = T.StructType([
     T.StructField("source_id", T.StringType()),
     T.StructField("archive_path", T.StringType()),
@@ -29,30 +32,32 @@ _ARROW_SCHEMA = pa.schema([
 
 
 def zip_members(blob: bytes) -> Iterator[tuple[str, str, bytes]]:
-    """(base name, member path, content) of each non-directory member; nothing for an archive with an unreadable member."""
+    """(base name, member path, content) of each non-directory member, one at a time.
+
+    Nothing for an archive with an unreadable member: all members are tested first, in small pieces.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-            files = [info.filename for info in zf.infolist() if not info.filename.endswith("/")]
-            contents = [zf.read(name) for name in files]
+        archive = zipfile.ZipFile(io.BytesIO(blob))
+        readable = archive.testzip() is None
     except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError):
         return
-    for name, content in zip(files, contents):
-        yield name.rsplit("/", 1)[-1], name, content
+    if readable:
+        for info in archive.infolist():
+            if not info.is_dir():
+                yield info.filename.rsplit("/", 1)[-1], info.filename, archive.read(info)
 
 
-def expand_zip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: one output row per archive member."""
+def expand_zip_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """mapInArrow body: one output row per archive member, in batches of about `batch_bytes` or one larger member."""
+    rows, held = [], 0
     for batch in batches:
-        cols = batch.to_pydict()
-        out = {name: [] for name in _ARROW_SCHEMA.names}
-        for src, path, tier, blob in zip(cols["source_id"], cols["path"], cols["tier"], cols["content"]):
+        for i in range(batch.num_rows):
+            source, path, tier, blob = (batch.column(c)[i].as_py() for c in ("source_id", "path", "tier", "content"))
             for member, member_path, data in zip_members(blob or b""):
-                out["source_id"].append(src)
-                out["archive_path"].append(path)
-                out["tier"].append(tier)
-                out["member"].append(member)
-                out["member_path"].append(member_path)
-                out["size_bytes"].append(len(data))
-                out["sha256"].append(hashlib.sha256(data).hexdigest())
-                out["content"].append(data)
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+                if rows and held + len(data) > batch_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
+                    rows, held = [], 0
+                rows.append(dict(zip(_ARROW_SCHEMA.names, (source, path, tier, member, member_path, len(data), hashlib.sha256(data).hexdigest(), data))))
+                held += len(data)
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)

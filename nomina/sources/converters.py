@@ -8,6 +8,7 @@ the staging rules and are quarantined there with a reason.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,53 +155,58 @@ def landed_csv_files(landing: DataFrame, tiers=("raw", "archived")) -> DataFrame
     return direct.unionByName(members)
 
 
-def convert_landing_files(landing: DataFrame, sheet_rows: DataFrame, tiers=("raw", "archived")) -> DataFrame:
-    """All landed files of any layout converted to (source_id, path, name, sex, count, rank, year)."""
-    csv = landed_csv_files(landing, tiers)
-    sheets = sheet_rows.filter(_tier_of_path(F.col("path")).isin(*tiers))
-    none = F.lit(None).cast("string")
-
-    def conform(df: DataFrame, source: Column | str, **cols: Column) -> DataFrame:
-        src = F.lit(source) if isinstance(source, str) else source
-        return df.select(src.alias("source_id"), "path", *[cols.get(c, F.col(c) if c in df.columns else none).cast("string").alias(c)
-                                                           for c in CONVERTED_COLUMNS[2:]])
-
-    parts = [
-        conform(L.read_headerless_year_files(landing.filter(F.col("tier").isin(*tiers))), "ssa"),
-        conform(convert_nrs_forenames(csv), "nrs"),
-        conform(convert_pxstat_forenames(csv), F.col("source_id")),
-        conform(convert_pxstat_surnames(csv), "cso_surnames"),
-        conform(convert_england_surnames(csv), "england"),
-        conform(convert_census_surnames(csv), "census"),
-        conform(convert_ranked_sheets(sheets), F.col("source_id")),
-        conform(unpivot_year_blocks(sheets), "nisra"),
-        conform(convert_nrs_surnames(sheets), "nrs_surnames"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+Converter = Callable[[DataFrame], DataFrame]
 
+# Converters that users registered, by source: each maps the source's landed files to rows with `path`
+# and any of the converted columns.
+REGISTERED: dict[str, Converter] = {}
 
-# Converters registered by users, by source id: each maps the source's landed files to conformed rows.
-_CUSTOM: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
-
-def register_converter(source_id: str):
-    """Decorator that registers a table-valued converter for a source, used instead of the built-in one."""
-    def wrap(fn: Callable[[DataFrame], DataFrame]):
-        _CUSTOM[source_id] = fn
-        return fn
+def register_converter(source_id: str) -> Callable[[Converter], Converter]:
+    """Decorator that has a source's files converted by a function of one's own, not by the built-in converter."""
+    def wrap(converter: Converter) -> Converter:
+        REGISTERED[source_id] = converter
+        return converter
     return wrap
 
 
-def custom_converter(source_id: str) -> Callable[[DataFrame], DataFrame] | None:
-    return _CUSTOM.get(source_id)
+def table_function_converter(reader) -> Converter:
+    """A converter from a Python table function that takes a file's bytes and yields rows, for layouts that SQL can't read."""
+    return lambda files: files.lateralJoin(reader(F.col("content").outer())).drop("content")
+
 
+def _conformed(rows: DataFrame, source_id: Column) -> DataFrame:
+    """The converted columns as text, NULL where `rows` lacks one."""
+    given = [F.col(c) if c in rows.columns else F.lit(None) for c in CONVERTED_COLUMNS[2:]]
+    return rows.select(source_id.alias("source_id"), "path", *[value.cast("string").alias(c) for value, c in zip(given, CONVERTED_COLUMNS[2:])])
 
-def apply_custom_converter(landing: DataFrame, source_id: str, converter: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Apply a registered (or given) converter to one source's landed files via DataFrame.transform."""
-    fn = converter or custom_converter(source_id)
-    if fn is None:
-        raise KeyError(f"no converter registered for {source_id!r}")
-    return landing.filter(F.col("source_id") == source_id).transform(fn)
+
+def convert_landing_files(landing: DataFrame, sheet_rows: DataFrame, tiers=("raw", "archived"),
+                          converters: Mapping[str, Converter] | None = None) -> DataFrame:
+    """All landed files of any layout converted to (source_id, path, name, sex, count, rank, year).
+
+    `converters` (by default the registered ones) take the place of the built-in conversion of their
+    sources. Every other branch starts from the files of its own sources, so no file is expanded or
+    parsed twice.
+    """
+    converters = REGISTERED if converters is None else converters
+    landed = landing.filter(F.col("tier").isin(*tiers))
+    sheets = sheet_rows.filter(_tier_of_path(F.col("path")).isin(*tiers))
+    csv = lambda *sources: landed_csv_files(landed.filter(F.col("source_id").isin(*sources)), tiers)
+    own = F.col("source_id")
+    built_in = [
+        (("ssa",), F.lit("ssa"), L.read_headerless_year_files(landed)),
+        (("nrs",), F.lit("nrs"), convert_nrs_forenames(csv("nrs"))),
+        (("cso_boys", "cso_girls"), own, convert_pxstat_forenames(csv("cso_boys", "cso_girls"))),
+        (("cso_surnames",), F.lit("cso_surnames"), convert_pxstat_surnames(csv("cso_surnames"))),
+        (("england",), F.lit("england"), convert_england_surnames(csv("england"))),
+        (("census",), F.lit("census"), convert_census_surnames(csv("census"))),
+        (("ons", "wales"), own, convert_ranked_sheets(sheets)),
+        (("nisra",), F.lit("nisra"), unpivot_year_blocks(sheets)),
+        (("nrs_surnames",), F.lit("nrs_surnames"), convert_nrs_surnames(sheets)),
+    ]
+    parts = [_conformed(rows, source).filter(~own.isin(*converters)) for sources, source, rows in built_in if not converters.keys() >= set(sources)]
+    for source_id, converter in converters.items():
+        files = landed.filter(own == source_id).select("path", "content")
+        parts.append(_conformed(converter(files), F.lit(source_id)))
+    return reduce(DataFrame.unionByName, parts)

@@ -18,19 +18,20 @@ CATEGORY_TAGS = ("anglicised", "irish_origin", "welsh")
 RANKED_TAG = "eaw_top250"
 DEFAULT_HOST = "https://names-wiki.example.org"
 
-MEMBER_BLOCK_ID = 'id="mw-pages"'
+MEMBER_BLOCK = '<div id="mw-pages">'
 MEMBER_LINK = r"(?s)<li><a[^>]*>(.*?)</a>"
 RANKED_ENTRY = r"(?s)<dd>\s*[0-9]+\..*?</dd>"
 ANY_LINK = r"<a\s([^>]*)>([^<]*)"
 
 
 def extract_category_links(pages: DataFrame, tags: Sequence[str] = CATEGORY_TAGS,
-                           block_id: str = MEMBER_BLOCK_ID) -> DataFrame:
+                           opening: str = MEMBER_BLOCK) -> DataFrame:
     """Link texts of the member block of each category page, in page order, entities kept."""
     rows = pages.filter(F.col("list_tag").isin(*tags))
-    # The member block ends at the third closing div after its id.
-    begin = F.instr("html", block_id)
-    block = F.when(begin > 0, F.substring_index(F.col("html").substr(begin, F.length("html")), "</div>", 3))
+    # The member block ends at the third closing div after its opening; without one it is no such block.
+    begin = F.instr("html", opening)
+    rest = F.col("html").substr(begin, F.length("html"))
+    block = F.when((begin > 0) & (F.regexp_count(rest, F.lit("</div>")) >= 3), F.substring_index(rest, "</div>", 3))
     links = F.regexp_extract_all(block, F.lit(MEMBER_LINK), 1)
     return rows.select("page_id", F.posexplode(links).alias("_pos", "text")).select(
         "page_id", (F.col("_pos") + 1).cast("int").alias("position"), "text")
