@@ -103,22 +103,24 @@ def source_scorecard(spark: SparkSession, raw_forenames: DataFrame, raw_surnames
 def rejected_summary(rejected: DataFrame, file_log: DataFrame) -> DataFrame:
     """Rejected rows per source table, file and reason; unmatched lineage reads `unknown`."""
     files = file_log.select(F.col("id").alias("file_log_id"), "filename")
-    joined = rejected.join(files, "file_log_id", "left").withColumn("filename", F.coalesce("filename", F.lit("unknown")))
+    counts = rejected.groupBy("source_table", "file_log_id", "rejection_reason").agg(F.count("*").alias("rows"))
+    joined = counts.join(files, "file_log_id", "left").withColumn("filename", F.coalesce("filename", F.lit("unknown")))
     return joined.groupBy("source_table", "filename", "rejection_reason").agg(
-        F.count("*").alias("rejected_count")
+        F.sum("rows").alias("rejected_count")
     ).orderBy(F.col("source_table"), F.col("rejected_count").desc(), "filename", "rejection_reason")
 
 
 def orphan_raw_rows(raw_forenames: DataFrame, raw_surnames: DataFrame, file_log: DataFrame) -> DataFrame:
     """Per source: rows with no lineage, with lineage to no ledger row, and with lineage to a non-success row."""
-    rows = raw_rows(raw_forenames, raw_surnames, ("source_id", "file_log_id"))
+    rows = raw_rows(raw_forenames, raw_surnames, ("source_id", "file_log_id")).groupBy("source_id", "file_log_id").agg(F.count("*").alias("rows"))
     ledger = file_log.select(F.col("id").alias("file_log_id"), F.col("status").alias("_status"), F.lit(True).alias("_known"))
     joined = rows.join(ledger, "file_log_id", "left")
+    rows_if = lambda condition: F.sum(F.when(condition, F.col("rows")).otherwise(0))
     return joined.groupBy("source_id").agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("file_log_id").isNull()).alias("null_lineage"),
-        F.count_if(F.col("file_log_id").isNotNull() & F.col("_known").isNull()).alias("unknown_lineage"),
-        F.count_if(F.col("_known") & (F.col("_status") != "success")).alias("failed_lineage"),
+        F.sum("rows").alias("total_rows"),
+        rows_if(F.col("file_log_id").isNull()).alias("null_lineage"),
+        rows_if(F.col("file_log_id").isNotNull() & F.col("_known").isNull()).alias("unknown_lineage"),
+        rows_if(F.col("_known") & (F.col("_status") != "success")).alias("failed_lineage"),
     )
 
 

@@ -233,12 +233,14 @@ def suggest_name_repairs(spark, base_dir):
 
 def list_forenames(spark, base_dir, **params):
     m = _model(spark, base_dir)
-    return lookups.list_forenames(m.forenames, m.countries, m.genders, **params)
+    trigrams = m.forename_trigrams if params.get("search") else None
+    return lookups.list_forenames(m.forename_blocks, m.countries, m.genders, trigrams=trigrams, **params)
 
 
 def list_surnames(spark, base_dir, **params):
     m = _model(spark, base_dir)
-    return lookups.list_surnames(m.surnames, m.countries, **params)
+    trigrams = m.surname_trigrams if params.get("search") else None
+    return lookups.list_surnames(m.surname_blocks, m.countries, trigrams=trigrams, **params)
 
 
 def top_forenames(spark, base_dir, **params):

@@ -21,6 +21,19 @@ from nomina.sources.tables import Tables
 _INPUTS = ("raw_forenames", "raw_surnames", "countries", "genders")
 
 
+def in_name_blocks(fact: DataFrame) -> DataFrame:
+    """Order a fact by name and number its partitions, so that a page of names lies in one or two blocks."""
+    return fact.repartitionByRange("name").sortWithinPartitions("name").withColumn("block", F.spark_partition_id())
+
+
+def name_trigrams(fact: DataFrame) -> DataFrame:
+    """Every three neighbouring letters of the distinct names, in order of these letters."""
+    names = fact.select("name").distinct().filter(F.length("name") >= 3)
+    starts = F.explode(F.sequence(F.lit(1), F.length(F.lower("name")) - 2)).alias("at")
+    found = names.select("name", starts).select(F.lower("name").substr(F.col("at"), F.lit(3)).alias("trigram"), "name").distinct()
+    return found.repartitionByRange("trigram").sortWithinPartitions("trigram")
+
+
 class NameModel:
     def __init__(self, spark: SparkSession, base_dir: str, as_of: str = config.DEFAULT_AS_OF,
                  min_year: int = config.MIN_FORENAME_YEAR, store: TableStore | None = None):
@@ -75,21 +88,44 @@ class NameModel:
         total = F.sum(F.xxhash64("path", "length", "modificationTime", F.lit(self.as_of), F.lit(self.min_year)).cast("decimal(38,0)"))
         return files.agg(F.hex(F.xxhash64(total, F.count("*")))).first()[0]
 
-    def _built_once(self, name: str, table: DataFrame) -> DataFrame:
+    def _built_once(self, name: str, table: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         if self.store is None:
             return table
         place = f"{name}-{self._state}"
-        return self.store.read(place, table.schema) if self.store.is_complete(place) else self.store.replace(place, table)
+        return self.store.read(place, table.schema) if self.store.is_complete(place) else self.store.replace(place, table, partition_by)
+
+    @cached_property
+    def forename_blocks(self) -> DataFrame:
+        """The published forename fact in blocks of neighbouring names."""
+        fact = marts.forename_fact(self.staged_forenames, self.countries, self.genders, self.min_year)
+        return self._built_once("forenames", in_name_blocks(fact), ("block",))
+
+    @cached_property
+    def surname_blocks(self) -> DataFrame:
+        """The published surname fact in blocks of neighbouring names."""
+        return self._built_once("surnames", in_name_blocks(marts.surname_fact(self.staged_surnames, self.countries)), ("block",))
 
     @cached_property
     def forenames(self) -> DataFrame:
         """The published forename fact."""
-        return self._built_once("forenames", marts.forename_fact(self.staged_forenames, self.countries, self.genders, self.min_year))
+        if self.store is None:
+            return marts.forename_fact(self.staged_forenames, self.countries, self.genders, self.min_year)
+        return self.forename_blocks.drop("block")
 
     @cached_property
     def surnames(self) -> DataFrame:
         """The published surname fact."""
-        return self._built_once("surnames", marts.surname_fact(self.staged_surnames, self.countries))
+        if self.store is None:
+            return marts.surname_fact(self.staged_surnames, self.countries)
+        return self.surname_blocks.drop("block")
+
+    @cached_property
+    def forename_trigrams(self) -> DataFrame:
+        return self._built_once("forename_trigrams", name_trigrams(self.forenames))
+
+    @cached_property
+    def surname_trigrams(self) -> DataFrame:
+        return self._built_once("surname_trigrams", name_trigrams(self.surnames))
 
     @cached_property
     def name_sketches(self) -> DataFrame:

@@ -4,9 +4,11 @@ import datetime as dt
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from nomina.operators import marts, staging
 from nomina.plans import analytics, lookups, metrics
+from nomina.plans.model import in_name_blocks, name_trigrams
 
 FACT = "name string, gender_id int, country_id int, year date, count long"
 COUNTRIES = "country_id int, name string, iso_alpha2 string, iso_alpha3 string, subdivision_code string, population long"
@@ -144,3 +146,22 @@ def test_merged_sketches_estimate_distinct_names(spark, data):
     assert got.pop(("Wales", "Male", 2001)) == 2
     assert {k: v == pytest.approx(3000, rel=0.05) for k, v in got.items()} == {("United States", "Female", 2000): True, ("United States", "Female", 2001): True}
     assert analytics.estimate_names(sketches, "iso_alpha2").filter("iso_alpha2 = 'US'").first()[1] == pytest.approx(6000, rel=0.05)
+
+
+def test_a_deep_page_lies_in_few_blocks_and_equals_an_offset(spark, data):
+    names = [f"{a}{b}{c}" for a in "ABCDEFG" for b in "abcdefg" for c in "nopqrst"]
+    fact = spark.createDataFrame([(n, 1 + i % 2, 1 + i % 2, dt.date(2000 + i % 3, 1, 1), i) for i, n in enumerate(names * 3)], FACT)
+    blocks = in_name_blocks(fact.repartition(3)).withColumn("block", F.floor(F.ascii("name") / 2)).cache()
+    people = (data["countries"], data["genders"])
+    for params in ({"offset": 700, "limit": 30}, {"offset": 20, "limit": 5, "order": "desc", "country": "GB"}, {"offset": 5000}, {"offset": 100, "limit": 100, "year": 2001}, {"offset": 3, "sort_by": "count"}):
+        assert rows(lookups.list_forenames(blocks, *people, **params)) == rows(lookups.list_forenames(fact, *people, **params))
+    assert lookups.blocks_of_page([(0, 10), (1, 10), (2, 10), (3, 10)], 15, 10) == ([1, 2], 5)
+    assert lookups.blocks_of_page([(3, 10), (2, 10)], 10, 1) == ([2], 0) and lookups.blocks_of_page([], 0, 5) == ([], 0)
+
+
+def test_trigrams_find_what_a_scan_finds(spark, data):
+    names = ["Ann", "Anna", "Joanna", "Hannah", "An", "Nana", "Ana-Anna", "O'Brien", "Élanna", "ANNE", "Bob", "100%ann"]
+    fact = spark.createDataFrame([(n, 1, 1, dt.date(2000, 1, 1), 1) for n in names], FACT)
+    for search in ("ann", "ANNA", "an", "na%an", "a_na", "'br", "éla", "xyz", "nnah", "%ann"):
+        found = lookups.list_forenames(fact, data["countries"], data["genders"], search=search, trigrams=name_trigrams(fact), limit=100)
+        assert rows(found) == rows(lookups.list_forenames(fact, data["countries"], data["genders"], search=search, limit=100))
