@@ -12,7 +12,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stems that are capitalised after "Mc" once a name is title-cased (Mcdonald -> McDonald).
@@ -90,8 +90,20 @@ def fix_name_prefixes(text: Column, fixes: Sequence[tuple[str, str]] | None = No
 
 def clean_name(raw: Column, fixes: Sequence[tuple[str, str]] | None = None) -> Column:
     """Trim spaces, dot initials, title-case runs, then fix Mc/Mac prefixes."""
-    trimmed = F.trim(raw)
-    return fix_name_prefixes(title_case_runs(dot_initials(trimmed)), fixes)
+    return fix_name_prefixes(_titled(raw), fixes)
+
+
+def _titled(raw: Column) -> Column:
+    return title_case_runs(dot_initials(F.trim(raw)))
+
+
+def with_clean_name(rows: DataFrame, raw: Column, column: str) -> DataFrame:
+    """Add `clean_name` of `raw` as a column.
+
+    The prefix fixes name their input several times. As a column of its own it is computed once.
+    """
+    titled = rows.withColumn("_titled", _titled(raw))
+    return titled.withColumn(column, fix_name_prefixes(F.col("_titled"))).drop("_titled")
 
 
 def is_valid_name(text: Column, allow_stops: bool = True) -> Column:

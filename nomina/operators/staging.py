@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nomina import config
-from nomina.functions.names import clean_name, is_valid_name
+from nomina.functions.names import is_valid_name, with_clean_name
 from nomina.functions.numbers import is_digits, is_whole_number, parse_whole_number
 from nomina.operators.rules import reason_by_key
 
@@ -88,10 +88,11 @@ def forename_rules(name: Column, sex: Column, count: Column, year: Column) -> di
     return {s: (lenient if s in config.LENIENT_FORENAME_SOURCES else strict) for s in config.FORENAME_SOURCES}
 
 
-def evaluate_forenames(raw: DataFrame) -> DataFrame:
+def evaluate_forenames(raw: DataFrame, clean: bool = True) -> DataFrame:
     """Raw forename rows plus `rejection_reason` and the cleaned staging columns.
 
-    The staging columns are only meaningful where the reason is NULL.
+    The staging columns are only meaningful where the reason is NULL. Without `clean`, the staged name is
+    the raw text.
     """
     src = F.col("source_id")
     rules = forename_rules(F.col("name"), F.col("sex"), F.col("count"), F.col("year"))
@@ -105,11 +106,12 @@ def evaluate_forenames(raw: DataFrame) -> DataFrame:
     staged_source = F.coalesce(_map_lookup(config.STAGED_SOURCE_LABEL, src), src)
     source_table = F.coalesce(_map_lookup(config.SOURCE_TABLE, src), F.concat(src, F.lit("_forenames")))
     year_value = parse_whole_number(F.col("year")).cast("int")
-    return raw.select(
-        "*",
+    named = with_clean_name(raw, F.col("name"), "staged_name") if clean else raw.withColumn("staged_name", F.col("name"))
+    return named.select(
+        *raw.columns,
         reason.alias("rejection_reason"),
         source_table.alias("source_table"),
-        clean_name(F.col("name")).alias("staged_name"),
+        "staged_name",
         F.upper(F.trim(F.col("sex"))).alias("gender_code"),
         birth_count.alias("birth_count"),
         F.when(year_value.between(1, 9999), F.make_date(year_value, F.lit(1), F.lit(1))).alias("staged_year"),
@@ -141,8 +143,13 @@ def dedupe_forenames(rows: DataFrame) -> DataFrame:
 
 
 def stage_forenames(raw: DataFrame) -> DataFrame:
-    """Clean, validate and deduplicate raw forename rows into the staged forename table."""
-    return dedupe_forenames(staged_forename_rows(evaluate_forenames(raw)))
+    """Clean, validate and deduplicate raw forename rows into the staged forename table.
+
+    Rows are first collapsed by their raw text, so that a text is cleaned once for each year and not for
+    each row, and after the rows have been spread over all tasks.
+    """
+    texts = dedupe_forenames(staged_forename_rows(evaluate_forenames(raw, clean=False)))
+    return dedupe_forenames(with_clean_name(texts, F.col("name"), "name"))
 
 
 def rejected_forename_rows(evaluated: DataFrame) -> DataFrame:
@@ -217,14 +224,13 @@ def surname_rules(name: Column, count: Column, rank: Column, year: Column) -> di
     }
 
 
-def evaluate_surnames(raw: DataFrame, as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
-    """Raw surname rows plus `rejection_reason` and the cleaned staging columns."""
+def evaluate_surnames(raw: DataFrame, as_of: str = config.DEFAULT_AS_OF, clean: bool = True) -> DataFrame:
+    """Raw surname rows plus `rejection_reason` and the cleaned staging columns; without `clean`, names are raw texts."""
     src = F.col("source_id")
     name, count, rank, year = F.col("name"), F.col("count"), F.col("rank"), F.col("year")
     reason = reason_by_key(src, surname_rules(name, count, rank, year), UNKNOWN_SOURCE)
     is_wales = src == "wales_surnames"
     stripped = F.regexp_replace(F.trim(name), TRAILING_BRACKET, "")
-    staged_name = clean_name(F.when(is_wales, stripped).otherwise(name))
     parsed_count = parse_whole_number(count)
     parsed_rank_or_one = F.coalesce(F.nullif(F.trim(rank).try_cast("bigint"), F.lit(0)), F.lit(1))
     staged_count = (
@@ -242,11 +248,13 @@ def evaluate_surnames(raw: DataFrame, as_of: str = config.DEFAULT_AS_OF) -> Data
     )
     iso, sub = _place_columns(src)
     source_table = F.coalesce(_map_lookup(config.SOURCE_TABLE, src), src)
-    return raw.select(
-        "*",
+    text = F.when(is_wales, stripped).otherwise(name)
+    named = with_clean_name(raw, text, "staged_name") if clean else raw.withColumn("staged_name", text)
+    return named.select(
+        *raw.columns,
         reason.alias("rejection_reason"),
         source_table.alias("source_table"),
-        staged_name.alias("staged_name"),
+        "staged_name",
         staged_count.alias("staged_count"),
         F.make_date(staged_year_value, F.lit(1), F.lit(1)).alias("staged_year"),
         iso.alias("iso_alpha2"),
@@ -286,8 +294,11 @@ def dedupe_surnames(rows: DataFrame) -> DataFrame:
 
 
 def stage_surnames(raw: DataFrame, as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
-    """Clean, validate and deduplicate raw surname rows by each source's own rules."""
-    return dedupe_surnames(staged_surname_rows(evaluate_surnames(raw, as_of)))
+    """Clean, validate and deduplicate raw surname rows by each source's own rules, collapsed by raw text first."""
+    rows = staged_surname_rows(evaluate_surnames(raw, as_of, clean=False))
+    count = F.when(F.col("source_id") == "england", F.sum("count")).otherwise(F.max("count"))
+    texts = rows.groupBy("name", "year", "iso_alpha2", "country_subdivision", "source_id").agg(count.alias("count"))
+    return dedupe_surnames(with_clean_name(texts, F.col("name"), "name"))
 
 
 def merge_origins(raw_surnames: DataFrame, source_id: str = "wales_surnames") -> DataFrame:

@@ -61,11 +61,11 @@ class NameModel:
 
     @cached_property
     def staged_forenames(self) -> DataFrame:
-        return staging.dedupe_forenames(staging.staged_forename_rows(self.evaluated_forenames))
+        return staging.stage_forenames(self.tables.raw_forenames)
 
     @cached_property
     def staged_surnames(self) -> DataFrame:
-        return staging.dedupe_surnames(staging.staged_surname_rows(self.evaluated_surnames))
+        return staging.stage_surnames(self.tables.raw_surnames, self.as_of)
 
     @cached_property
     def rejected_forenames(self) -> DataFrame:
