@@ -196,13 +196,22 @@ def test_recurring_templates_are_dropped_but_once(spark):
 
 
 def test_short_lines_and_lines_of_digits_are_dropped_when_repeated(spark):
-    repeated = ["All rights reserved.", "Tel 030 1234 5678", "Menu"]
+    repeated = ["All rights reserved.", "Tel 030 1234 5678", "Read our terms"]
     texts = ["\n".join([prose(k, 9), repeated[0], "", f"Tel {k} {k}", repeated[1] + "\r", prose(k + 50, 7), repeated[2]]) for k in range(4)]
     rows = {r["doc_id"]: r for r in drop_recurring_lines(table(spark, texts)).collect()}
     assert rows[0]["text"] == texts[0]
     assert all(rows[k]["text"].split("\n") == [prose(k, 9), "", f"Tel {k} {k}", prose(k + 50, 7)] and rows[k]["n_dropped"] == 3 for k in range(1, 4))
 
 
+def test_code_and_dialogue_stay_whole(spark):
+    code = ["if x:\n    return x + 1\nelse:\n    pass\n}", "for (i = 0; i < n; i++) {\n  total += i;\n}", "- Yes.\n- No, thanks.\nIntroduction"]
+    texts = [f"{prose(k, 9)}\n{part}\nAll rights reserved." for k, part in enumerate(code * 4)] + ["", " \n", "word " * 30_000] * 2
+    for r in drop_recurring_lines(table(spark, texts)).collect():
+        k = r["doc_id"]
+        assert r["text"] == (texts[k].removesuffix("\nAll rights reserved.") if 0 < k < 12 else texts[k])
+    assert drop_recurring_lines(table(spark, [])).count() == 0
+
+
 def test_mix_meets_weights_and_shares_shortages(spark):
     rows = [(i, prose(i, 10), "a" if i % 10 else "b", "en", f"s{i % 2}") for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string")
