@@ -8,7 +8,9 @@ order, and as many whole rounds through all of its documents as its budget asks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nomina.llm.storage import Scratch
@@ -33,7 +35,8 @@ def allot_tokens(supply: DataFrame, budget: float, weights: dict[str, dict[str,
     source gives more than `most_epochs` times its tokens. Returns the supply with `allotted`.
     """
     path = lambda depth: F.to_json(F.struct(F.lit(0).alias("root"), *LEVELS[:depth]))
-    able = supply.withColumn("able", F.col("tokens").cast("double") * most_epochs)
+    usable = reduce(Column.__and__, [_weight(level, weights.get(level, {})) > 0 for level in LEVELS])  # on the whole path to the source
+    able = supply.withColumn("able", F.when(usable, F.col("tokens").cast("double") * most_epochs).otherwise(0.0))
     parents = able.agg(path(0).alias("node"), F.least(F.lit(float(budget)), F.coalesce(F.sum("able"), F.lit(0.0))).alias("given"))
     for depth, level in enumerate(LEVELS):
         nodes = able.groupBy(path(depth).alias("parent"), path(depth + 1).alias("node"), level).agg(F.sum("able").alias("able")).withColumn("weight", _weight(level, weights.get(level, {})))

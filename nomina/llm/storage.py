@@ -55,6 +55,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """
     labels = labels.where(F.col(label).isNotNull())
     share = min(1.0, most / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("doc_id", label)
+    # Evenly spread from 0 to 2^20, in steps so fine that no share rounds to nothing.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) + F.shiftrightunsigned(F.xxhash64("doc_id"), 20) / float(1 << 44)
+    chosen = labels.where(place < share * (1 << 20)).select("doc_id", label)
     rows = docs.where("text IS NOT NULL").select("doc_id", F.col("text").cast("string"))
     return rows.join(F.broadcast(chosen), "doc_id").select("text", label)

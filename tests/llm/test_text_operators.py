@@ -12,10 +12,11 @@ from nomina.llm.decontamination import find_leaks
 from nomina.llm.encode import TextEncoder, default_tokenizer
 from nomina.llm.fixity import audit_replicas
 from nomina.llm.line_templates import drop_recurring_lines
-from nomina.llm.mixing import mix_sources
+from nomina.llm.mixing import allot_tokens, mix_sources
 from nomina.llm.near_duplicates import near_duplicate_components
 from nomina.llm.outliers import quality_verdicts, text_counts
 from nomina.llm.quality_model import fit_grades, grade_texts
+from nomina.llm.storage import labelled_sample
 from nomina.llm.token_counts import count_tokens, recount_edited
 from nomina.llm.token_files import PerfectHash, read_token_files, write_token_files
 from nomina.llm.toxicity import TermAutomaton, learn_terms, toxicity_scores
@@ -221,6 +222,42 @@ def test_mix_meets_weights_and_shares_shortages(spark):
     assert got.select("doc_id").distinct().count() == got.count()
 
 
+def plain_allotment(supply, budget, weights, epochs):
+    """Share a budget down the tree by filling the nodes that are short first, in plain Python."""
+    able = lambda path: sum(n * epochs for p, n in supply.items() if p[: len(path)] == path and all(weights.get(level, {}).get(x, 1) for level, x in zip(("domain", "lang", "source"), p)))
+    out, given = {}, {(): min(budget, able(()))}
+    for depth, level in enumerate(("domain", "lang", "source")):
+        below = {}
+        for parent, left in given.items():
+            nodes = {p[: depth + 1] for p in supply if p[:depth] == parent}
+            open_nodes = {n: weights.get(level, {}).get(n[depth], 1) for n in nodes if able(n) > 0}
+            below |= {n: 0 for n in nodes}
+            while open_nodes:
+                each = left / sum(open_nodes.values())
+                short = [n for n, w in open_nodes.items() if able(n) <= each * w]
+                for n in short or list(open_nodes):
+                    below[n] = able(n) if short else each * open_nodes[n]
+                    left -= below[n] if short else 0
+                    del open_nodes[n]
+        given = below
+    return given
+
+
+def test_allotments_equal_plain_python_and_zero_weights_leave_no_budget(spark):
+    supply = {("a", "en", "s1"): 400, ("a", "en", "s2"): 300, ("a", "de", "s3"): 500, ("b", "en", "s4"): 900, ("b", "fr", "s5"): 50, ("c", "en", "s6"): 10}
+    table = spark.createDataFrame([(*p, n) for p, n in supply.items()], "domain string, lang string, source string, tokens long")
+    for budget, weights, epochs in [(1000, {"source": {"s1": 0}}, 1), (1000, {"lang": {"en": 0}}, 2), (700, {"domain": {"a": 3.0}, "source": {"s2": 2.0}}, 1), (9000, {"lang": {"de": 0}}, 1), (500, {"domain": {"a": 0, "b": 0}}, 1)]:
+        got = {tuple(r)[:3]: r["allotted"] for r in allot_tokens(table, budget, weights, epochs).collect()}
+        assert got == pytest.approx(plain_allotment(supply, budget, weights, epochs))
+    assert sum(plain_allotment(supply, 1000, {"source": {"s1": 0}}, 1).values()) == pytest.approx(1000)
+
+
+def test_a_sample_of_labels_is_never_empty(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'x' AS text")
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    assert labelled_sample(docs, labels, "toxic", 10**6).count() == 3000 and 200 < labelled_sample(docs, labels, "toxic", 300).count() < 400
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(f"f{i % 3}", 5000 * i, bytes([i % 251]) * 50) for i in range(400)]
     other = [(f, o, b"x" if o == 50_000 else p) for f, o, p in rows if o != 70_000] + [("f9", 0, b"new")]
