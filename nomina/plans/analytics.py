@@ -410,3 +410,34 @@ def country_overlap(fact: DataFrame) -> DataFrame:
     return both.join(common, [*group, "country_a", "country_b"], "left").select(
         year_int().alias("year"), "gender_id", "country_a", "country_b", F.coalesce("shared_names", F.lit(0)).cast("bigint").alias("shared_names"),
         F.coalesce(overlap, F.lit(0.0)).alias("overlap_pct"))
+
+
+# ---------------------------------------------------------------- runs and printed ranks
+
+
+def top_ten_runs(rankings: DataFrame, band: int = 10) -> DataFrame:
+    """Every unbroken run of calendar years in which a name ranked `band` or better in its country."""
+    keys = ["name", "gender_id", "country_id"]
+    rows = rankings.filter(F.col("rank") <= band).withColumn("year", year_int())
+    # Years of a run and their places in the name's history grow together, so their difference marks the run.
+    run = F.col("year") - F.row_number().over(Window.partitionBy(*keys).orderBy("year"))
+    best = F.min(F.struct("rank", "year"))
+    runs = rows.withColumn("_run", run).groupBy(*keys, "_run").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").cast("int").alias("years"), best.alias("_best"), F.sum("count").alias("births"))
+    return runs.select(*keys, "first_year", "last_year", "years", F.col("_best.rank").alias("best_rank"), F.col("_best.year").alias("best_year"), "births")
+
+
+def reconcile_official_ranks(accepted: DataFrame, rankings: DataFrame, countries: DataFrame, genders: DataFrame) -> DataFrame:
+    """Ranks that the sources print beside the computed ones, for every ranked name with a printed rank.
+
+    `accepted` holds evaluated raw rows without a rejection. "=12", " 12 " and "012" are one rank.
+    """
+    digits = F.regexp_replace(F.trim("rank"), "^=", "")
+    printed = F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("decimal(38,0)"))
+    rows = accepted.select(F.col("staged_name").alias("name"), "gender_code", F.col("staged_year").alias("year"), "iso_alpha2", "country_subdivision", printed.alias("printed"))
+    placed = marts.resolve_gender(marts.resolve_country(rows.filter(F.col("printed").between(1, 999_999_999)), countries), genders)
+    keys = ["name", "gender_id", "country_id", "year"]
+    official = placed.groupBy(*keys).agg(F.array_sort(F.collect_set(F.col("printed").cast("int"))).alias("official_ranks"))
+    return rankings.join(official, keys).select(
+        "name", "gender_id", "country_id", year_int().alias("year"), F.col("rank").alias("computed_rank"), "official_ranks",
+        (F.col("official_ranks") == F.array("rank")).alias("agrees"))

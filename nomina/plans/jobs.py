@@ -216,6 +216,16 @@ def country_overlap(spark, base_dir):
     return analytics.country_overlap(_model(spark, base_dir).forenames)
 
 
+def top_ten_runs(spark, base_dir):
+    return analytics.top_ten_runs(_model(spark, base_dir).forename_rankings)
+
+
+def reconcile_official_ranks(spark, base_dir):
+    """Printed and computed ranks of forenames, to expose missing, doubled or misread rows."""
+    m = _model(spark, base_dir)
+    return analytics.reconcile_official_ranks(m.evaluated_forenames.filter("rejection_reason IS NULL"), m.forename_rankings, m.countries, m.genders)
+
+
 def spelling_groups(spark, base_dir):
     return spelling.spelling_groups(_model(spark, base_dir).forenames)
 

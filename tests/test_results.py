@@ -165,3 +165,17 @@ def test_trigrams_find_what_a_scan_finds(spark, data):
     for search in ("ann", "ANNA", "an", "na%an", "a_na", "'br", "éla", "xyz", "nnah", "%ann"):
         found = lookups.list_forenames(fact, data["countries"], data["genders"], search=search, trigrams=name_trigrams(fact), limit=100)
         assert rows(found) == rows(lookups.list_forenames(fact, data["countries"], data["genders"], search=search, limit=100))
+
+
+def test_runs_in_the_top_ten(spark):
+    ranks = [("Ann", 2000, 3), ("Ann", 2001, 2), ("Ann", 2002, 2), ("Ann", 2003, 11), ("Ann", 2004, 10), ("Bea", 2000, 1), ("Bea", 2002, 1)]
+    rankings = spark.createDataFrame([(n, 1, 1, dt.date(y, 1, 1), 5, r) for n, y, r in ranks], FACT + ", rank int")
+    assert sorted(tuple(r)[:1] + tuple(r)[3:] for r in analytics.top_ten_runs(rankings).collect()) == [
+        ("Ann", 2000, 2002, 3, 2, 2001, 15), ("Ann", 2004, 2004, 1, 10, 2004, 5), ("Bea", 2000, 2000, 1, 1, 2000, 5), ("Bea", 2002, 2002, 1, 1, 2002, 5)]
+
+
+def test_printed_ranks_beside_computed_ones(spark, data):
+    printed = [("ANN", "=2"), ("Ann", " 02 "), ("bea", "1"), ("Bea", "3"), ("Cleo", "0"), ("Cleo", "2.0"), ("Unknown", "1"), ("Cleo", None)]
+    raw = spark.createDataFrame([("ssa", n, "F", "1", r, "2001", 1, None) for n, r in printed], "source_id string, name string, sex string, count string, rank string, year string, file_log_id long, _loaded_at timestamp")
+    got = analytics.reconcile_official_ranks(staging.evaluate_forenames(raw), data["rankings"], data["countries"], data["genders"])
+    assert sorted(rows(got)) == [("Ann", 1, 1, 2001, 2, [2], True), ("Bea", 1, 1, 2001, 1, [1, 3], False)]
