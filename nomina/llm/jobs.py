@@ -78,9 +78,10 @@ def quality_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tokenized_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Write all documents as token files, read them back, and give each document's place and checksum."""
-    folder, shards = token_files.write_token_files(_table(spark, base_dir, "documents"), tokenizer or default_tokenizer())
-    return token_files.read_token_files(spark, folder, shards)
+    """Write all documents as token files, look each up by its key, and give its place and checksum."""
+    docs = _table(spark, base_dir, "documents")
+    folder, shards = token_files.write_token_files(docs, tokenizer or default_tokenizer())
+    return token_files.find_documents(folder, shards, docs)
 
 
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from nomina.llm.outliers import quality_verdicts, text_counts
 from nomina.llm.quality_model import fit_grades, grade_texts
 from nomina.llm.storage import labelled_sample
 from nomina.llm.token_counts import count_tokens, recount_edited
-from nomina.llm.token_files import PerfectHash, read_token_files, write_token_files
+from nomina.llm.token_files import PerfectHash, find_documents, write_token_files
 from nomina.llm.toxicity import TermAutomaton, learn_terms, toxicity_scores
 from nomina.llm.words import mix
 
@@ -87,14 +87,25 @@ def test_encoder_equals_the_tokenizer():
 
 def test_token_files_round_trip(spark, odd, nothing):
     ids, offsets = TextEncoder(default_tokenizer()).encode(pa.array(ODD_TEXTS))
-    rows = sorted(read_token_files(spark, *write_token_files(odd, default_tokenizer())).collect())
-    start = 0
-    for row, a, b in zip(rows, offsets, offsets[1:], strict=False):
+    folder, shards = write_token_files(odd, default_tokenizer())
+    expected, start = [], 0
+    for k, (a, b) in enumerate(zip(offsets, offsets[1:])):
         own = np.append(ids[a:b], 2).astype("<u4")
-        assert tuple(row)[1:] == (start, len(own), zlib.crc32(own.tobytes()), True)
+        expected.append((k, start, len(own), zlib.crc32(own.tobytes())))
         start += len(own)
-    assert len(rows) == len(ODD_TEXTS)
-    assert read_token_files(spark, *write_token_files(nothing, default_tokenizer())).count() == 0
+    assert sorted(map(tuple, find_documents(folder, shards, odd).collect())) == expected
+    some = spark.createDataFrame([(k,) for k in [3, 7, 7, -5, 10**12, None]], "doc_id long")
+    assert sorted(map(tuple, find_documents(folder, shards, some).collect())) == [expected[3], expected[7]]
+    assert find_documents(*write_token_files(nothing, default_tokenizer()), odd).count() == 0
+
+
+def test_token_files_keep_every_row_of_repeated_and_missing_keys(spark):
+    rows = [(None, "no key"), (5, "one two"), (None, "none either"), (5, "three"), (-9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_documents(*write_token_files(docs, default_tokenizer()), docs).collect()
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in found) == [(False, -9), (False, 5), (False, 5), (True, 0), (True, 0)]
+    spans = sorted((r["start"], r["start"] + r["n_tokens"]) for r in found)
+    assert spans[0][0] == 0 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_perfect_hash_is_minimal():
