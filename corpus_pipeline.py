@@ -49,7 +49,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files and return each document's place in them."""
-    return token_files.read_token_files(spark, *token_files.write_token_files(docs, default_tokenizer()))
+    folder, shards = token_files.write_token_files(docs, default_tokenizer())
+    return token_files.find_documents(folder, shards, docs)
 
 
 STAGES = [
