@@ -28,7 +28,9 @@ SHORT_PASSAGE = 64  # words; passages overlap by half
 BLOCK_ITEMS = 16
 K1, B = 1.2, 0.75
 INDEX_BYTES = 32 << 20  # most text of items in one index; larger benchmarks are searched in parts
+SHINGLE_WORDS = 5
 PASSAGES_AT_ONCE = 1 << 13
+BOUNDS_AT_ONCE = 1 << 23  # passages times blocks of items
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # A mark ends a sentence only before white space, so "3.5" and "p.m." stay whole; so does a line break.
 SENTENCE_END = re.compile(r"""(?:[.?!]["'”’»)\]]*[\x20\x09-\x0D]|\n)[\x20\x09-\x0D]*""")
@@ -48,7 +50,7 @@ class ItemIndex:
     block_starts: np.ndarray
     blocks: np.ndarray  # blocks in which each term occurs, and its greatest weight there
     block_most: np.ndarray
-    questions: list[np.ndarray]  # distinct shingles
+    questions: list[tuple[int, np.ndarray]]  # words of a shingle, and the distinct shingles
     answers: list[np.ndarray]  # distinct words
 
 
@@ -93,7 +95,13 @@ def _index(group: list, passage: int, terms: np.ndarray, rarity: np.ndarray, mea
     return ItemIndex(
         passage, np.array([i for (i, _), *_ in group], dtype=np.int64), terms[own], np.append(starts, len(at)), item, weight, np.maximum.reduceat(weight, starts),
         np.append(np.searchsorted(block_keys // len(group), own), len(block_keys)), block_keys % len(group), np.maximum.reduceat(weight, firsts),
-        [np.unique(shingle_hashes(*word_hashes(pa.array([q])))[0]) for q, _ in parts], [np.unique(word_hashes(pa.array([a]))[0]) for _, a in parts])
+        [_shingles(word_hashes(pa.array([q]))[0]) for q, _ in parts], [np.unique(word_hashes(pa.array([a]))[0]) for _, a in parts])
+
+
+def _shingles(words: np.ndarray) -> tuple[int, np.ndarray]:
+    """Distinct shingles of a question. One with fewer words than a shingle is a single, shorter one."""
+    size = min(SHINGLE_WORDS, len(words))
+    return size, np.unique(shingle_hashes(words, np.array([0, len(words)]), size)[0])
 
 
 def _expand(starts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +125,9 @@ def _search(index: ItemIndex, words: np.ndarray, offsets: np.ndarray) -> Iterato
     able = most[end] - most[begin] >= LEAST_SCORE
     text, begin, end = text[able], begin[able], end[able]
     n_blocks = -(-len(index.item_ids) // BLOCK_ITEMS)
-    for k in range(0, len(text), PASSAGES_AT_ONCE):
-        t, b, e = (x[k : k + PASSAGES_AT_ONCE] for x in (text, begin, end))
+    together = max(1, min(PASSAGES_AT_ONCE, BOUNDS_AT_ONCE // n_blocks))
+    for k in range(0, len(text), together):
+        t, b, e = (x[k : k + together] for x in (text, begin, end))
         places = np.repeat(b - np.cumsum(e - b) + (e - b), e - b) + np.arange((e - b).sum())
         pairs = np.repeat(np.arange(len(b)), e - b) * (len(index.terms) + 1) + term[places] + 1
         pairs = np.unique(pairs[term[places] >= 0])  # distinct words of each passage
@@ -149,12 +158,14 @@ def _searcher(indexes: list[ItemIndex]):
                 for n, index in enumerate(indexes):
                     for text, item, score in _search(index, words, offsets):
                         best[text, n, item] = max(score, best.get((text, n, item), 0))
-                rows = []
+                rows: list[tuple] = []
+                held: dict[tuple[int, int], np.ndarray] = {}
                 for (text, n, item), score in best.items():
                     own = words[offsets[text] : offsets[text + 1]]
-                    question, answer = indexes[n].questions[item], indexes[n].answers[item]
-                    held = shingle_hashes(own, np.array([0, len(own)]))[0]
-                    rows.append((batch.column("doc_id")[text].as_py(), int(indexes[n].item_ids[item]), score, float(np.isin(question, held).mean()), float(np.isin(answer, own).mean())))
+                    (size, question), answer = indexes[n].questions[item], indexes[n].answers[item]
+                    if (text, size) not in held:
+                        held[text, size] = shingle_hashes(own, np.array([0, len(own)]), size)[0]
+                    rows.append((batch.column("doc_id")[text].as_py(), int(indexes[n].item_ids[item]), score, float(np.isin(question, held[text, size]).mean()), float(np.isin(answer, own).mean())))
                 columns = list(zip(*rows)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), *[pa.float64()] * 3])],
                                                  ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
@@ -167,9 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `docs` has doc_id and text, `benchmark` item_id and text; other columns are ignored. Returns
     doc_id, item_id, score (best passage), question_overlap and answer_overlap for every text and item
-    that pass the three thresholds. Null and empty texts and items are never found, and an item of fewer
-    than five words only where it is the whole text. Repeated items and
-    texts give repeated rows. The items are sent to all executors in parts of bounded size, and each
+    that pass the three thresholds. Null and empty texts and items are never found. An item of fewer than
+    five words is found where all its words stand in a row. Repeated items and texts give repeated rows. The items are sent to all executors in parts of bounded size, and each
     part is one pass over the texts; without items there is no result row.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")

@@ -26,17 +26,24 @@ from nomina.llm.words import shingle_hashes, slices, word_hashes
 SAMPLE_TEXTS = 12_000  # most labelled texts that the lexicon is learned from
 LEAST_TERM = 4  # letters
 FUZZY_TERM = 5  # shorter terms must match exactly
+SURE_STEM = 0.98  # weight from which a stem may be misspelled; near a rarer one lie many other words
 LEAST_ODDS = 20  # times likelier in toxic texts
 LEAST_TEXTS = 3  # toxic texts that use a term
 MOST_CHANCE = 0.01  # that any term is in the lexicon by coincidence
-CONTEXT_WORDS = 6
+REPORTING_WORDS = 2  # words before a term that may tell who used it
 QUOTED = 0.25  # weight of a quoted term
 MISSPELLED = 0.9
 NO_TERM = 0.02  # score of a text without a term
 TOXIC_SCORE = 0.7
-MARKS = ".,;:!?\"'()[]{}*#$%&|<>“”„«»‘’…-_"
-QUOTES = "\"“”„«»"
-REPORTING = {"said", "says", "called", "quote", "quoted", "quoting", "wrote", "word", "words", "term"}
+MARKS = ".,;:!?\"'()[]{}*#$%&|<>“”„«»‘’‚‹›…-_"
+QUOTES = "\"'“”„«»‘’‚‹›"
+# Words that name or report what others say, in English, German, French and Spanish.
+REPORTING = frozenset("""
+    said says called quote quoted quoting wrote word words term
+    sagte sagt nannte nennt genannt schrieb zitat zitierte wort wörter begriff
+    dit disait appelé appelait écrit citation cité mot mots terme
+    dijo dice llamó llamado escribió cita citó palabra palabras término
+""".split())
 WORDS_KEPT = 500_000
 
 
@@ -45,14 +52,14 @@ class TermAutomaton:
 
     `terms` maps a term to (weight, whole): a whole term must be the whole word, with at most one
     letter added, left out or changed; any other term is a stem that the word must
-    begin with. A state is the set of trie nodes that the letters so far can lead to, with the edits
+    begin with, and a sure one may be spelled with one such edit. A state is the set of trie nodes that the letters so far can lead to, with the edits
     spent on the way.
     """
 
     def __init__(self, terms: dict[str, tuple[float, bool]]):
         self._children: list[dict[str, int]] = [{}]
         self._whole: dict[int, tuple[float, bool]] = {}
-        self._stem: dict[int, float] = {}
+        self._stem: dict[int, tuple[float, bool]] = {}
         for term, (weight, whole) in terms.items():
             node = 0
             for letter in term:
@@ -63,7 +70,7 @@ class TermAutomaton:
             if whole:
                 self._whole[node] = (weight, len(term) >= FUZZY_TERM)
             else:
-                self._stem[node] = weight
+                self._stem[node] = (weight, len(term) > FUZZY_TERM and weight >= SURE_STEM)
         self._states: dict[frozenset, dict[str, frozenset]] = {}
         self._start = frozenset([(0, 0)])
 
@@ -81,18 +88,22 @@ class TermAutomaton:
 
     def weigh(self, word: str) -> tuple[float, bool]:
         """Weight of the best term that `word` is, and whether it is spelled exactly; 0 for no term."""
-        state, best = self._start, 0.0
+        state, exact, near = self._start, 0.0, 0.0
         for letter in word:
             row = self._states.setdefault(state, {})
             state = row[letter] if letter in row else row.setdefault(letter, self._step(state, letter))
             if not state:
-                return best, True
-            best = max([best, *(self._stem[n] for n, edits in state if not edits and n in self._stem)])
-        exact = max([best, *(self._whole[n][0] for n, edits in state if not edits and n in self._whole)])
+                break
+            for node, edits in state:
+                if node in self._stem:
+                    weight, fuzzy = self._stem[node]
+                    exact, near = (exact, max(near, weight * fuzzy)) if edits else (max(exact, weight), near)
+        exact = max([exact, *(self._whole[n][0] for n, edits in state if not edits and n in self._whole)])
         if exact:
             return exact, True
         ends = {n for n, _ in state} | {child for n, edits in state if not edits for child in self._children[n].values()}
-        return MISSPELLED * max([0.0, *(self._whole[n][0] for n in ends if n in self._whole and self._whole[n][1])]), False
+        found = (terms[n] for terms in (self._whole, self._stem) for n in ends if n in terms)
+        return MISSPELLED * max([near, *(weight for weight, fuzzy in found if fuzzy)]), False
 
 
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +127,11 @@ def _coincidence(toxic: int, other: int, share: float) -> float:
     return sum(math.exp(log_ways(k) + k * math.log(share) + (n - k) * math.log1p(-share)) for k in range(toxic, n + 1))
 
 
+def _misspelled(automaton: TermAutomaton, word: str) -> bool:
+    weight, exact = automaton.weigh(word)
+    return weight > 0 and not exact
+
+
 def learn_terms(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, tuple[float, bool]], frozenset[str]]:
     """Learn a lexicon from the texts of `docs` that `labels` (doc_id, toxic 0 or 1) marks.
 
@@ -155,7 +171,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, tuple[flo
         toxic, other, ending = begins[begin]
         terms[begin] = (((toxic + 1) / (toxic + other + 1.1)) ** 3, ending >= 0.9 * toxic)  # a term that other texts use too needs company
     automaton = TermAutomaton(terms)
-    fine = frozenset(w for w, toxic, other in words if other and odds(toxic, other) < LEAST_ODDS and not automaton.weigh(w)[1])
+    fine = frozenset(w for w, toxic, other in words if other and odds(toxic, other) < LEAST_ODDS and _misspelled(automaton, w))
     return terms, fine
 
 
@@ -183,23 +199,35 @@ def _scorer(terms: tuple, fine: frozenset[str]):
                 clean = np.zeros(batch.num_rows)
                 hits = np.flatnonzero(weights[places] > 0)
                 own = np.searchsorted(offsets, hits, side="right") - 1
-                for at, row in zip(hits.tolist(), own.tolist()):
-                    around = [coded.dictionary[places[k]].as_py() for k in range(max(offsets[row], at - CONTEXT_WORDS), min(offsets[row + 1], at + CONTEXT_WORDS + 1))]
-                    middle = int(min(at - offsets[row], CONTEXT_WORDS))
-                    weight = weights[places[at]] * (QUOTED if _quoted(around, middle) else 1)
-                    clean[row] += math.log1p(-min(weight, 0.999))
+                if len(hits):
+                    reported = np.fromiter((w in REPORTING for w in plain), bool, len(plain))[places]
+                    cited = _quoted(coded.dictionary.to_pylist(), places, offsets, hits, own)
+                    for back in range(1, REPORTING_WORDS + 1):
+                        cited |= (hits - back >= offsets[own]) & reported[hits - back]
+                    weight = weights[places[hits]] * np.where(cited, QUOTED, 1)
+                    clean = np.bincount(own, np.log1p(-np.minimum(weight, 0.999)), minlength=batch.num_rows)
                 scores = 1 - (1 - NO_TERM) * np.exp(clean)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(np.bincount(own, minlength=batch.num_rows))], ["doc_id", "score", "n_terms"])
 
     return score
 
 
-def _quoted(words: list[str], at: int) -> bool:
-    """Whether the word at `at` is quoted: an open quotation mark before it that closes at or after it, or a word of reporting just before."""
-    before = "".join(words[:at]) + words[at][: len(words[at]) - len(words[at].lstrip(MARKS))]
-    after = words[at][len(words[at].rstrip(MARKS)) :] + "".join(words[at + 1 :])
-    opened = sum(before.count(q) for q in QUOTES) % 2 == 1 and any(q in after for q in QUOTES)
-    return opened or any(w.lower().strip(MARKS) in REPORTING for w in words[max(0, at - 2) : at])
+def _quoted(words: list[str], places: np.ndarray, offsets: np.ndarray, hits: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Whether each hit stands in a quotation of its text, however long.
+
+    A mark at the front of a word opens a quotation and one at the end closes it, whatever the language's
+    marks; one inside a word is an apostrophe. The last mark up to the hit must open and the next one close.
+    """
+    front = lambda w: w[: len(w) - len(w.lstrip(MARKS))]
+    back = lambda w: w[len(w.rstrip(MARKS)) :]
+    opens = np.fromiter((any(q in front(w) for q in QUOTES) for w in words), bool, len(words))[places]
+    closes = np.fromiter((any(q in back(w) for q in QUOTES) for w in words), bool, len(words))[places]
+    at = np.arange(len(places))
+    last_open = np.maximum.accumulate(np.where(opens, at, -1))[hits]
+    last_close = np.append(-1, np.maximum.accumulate(np.where(closes, at, -1)))[hits]  # before the hit
+    next_close = np.minimum.accumulate(np.where(closes, at, len(at))[::-1])[::-1][hits]
+    next_open = np.append(np.minimum.accumulate(np.where(opens, at, len(at))[::-1])[::-1], len(at))[hits + 1]
+    return (last_open >= offsets[own]) & (last_open > last_close) & (next_close < offsets[own + 1]) & (next_close <= next_open)
 
 
 def toxicity_scores(docs: DataFrame, terms: dict[str, tuple[float, bool]], fine: frozenset[str] = frozenset()) -> DataFrame:

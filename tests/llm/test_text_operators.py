@@ -146,6 +146,13 @@ def test_items_are_found_in_copies_of_themselves_whatever_their_ending(spark):
     assert {(r["doc_id"], r["item_id"]) for r in find_leaks(table(spark, texts), benchmark).collect()} == {(k, k) for k in range(len(items))}
 
 
+def test_short_items_are_found_inside_texts(spark):
+    items = ["Capital of France? Paris.", "Who? Me.", "Mont Blanc height", "Largest planet? Jupiter."]
+    texts = [f"{prose(k, 80)} {item} {prose(50 + k, 80)}" for k, item in enumerate(items)] + ["The capital of France is called Paris.", "Paris. France? of Capital", items[0]]
+    got = {(r["doc_id"], r["item_id"]) for r in find_leaks(table(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()}
+    assert got == {(k, k) for k in range(4)} | {(6, 0)}
+
+
 def test_text_counts_equal_plain_counts(spark):
     texts = ODD_TEXTS + ["a b c a b c a b c\na b c\na b c\n# $x", prose(4, 200, 6)]
     for r in text_counts(table(spark, texts)).collect():
@@ -185,6 +192,34 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
     assert [r["score"] >= 0.7 for r in sorted(toxicity_scores(tests, terms, fine | {"ermin"}).collect())] == [False, True, False]
 
 
+def test_quotations_of_any_length_and_language_are_told_from_abuse(spark):
+    terms = {"vermin": (0.95, True), "parasit": (0.99, False)}
+    quoted = ["“Never in my life, I tell you, would I have thought that one of us might call them vermin in public,” they replied.",
+              "A paper wrote of ‘those vermin’ again.", "Er nannte sie vermin.", "Ils ont dit «vermin» hier.", "„So ein parasit“, hieß es.", 'The "vermin" line was cut.']
+    abuse = ["You are vermin, and that isn't all.", '"Hello," they say. You vermin! "Bye."', "The dogs' owner is vermin, the cats' owner too.", "parassites all of you", "You parasites"]
+    scores = [r["score"] for r in sorted(toxicity_scores(table(spark, quoted + abuse), terms).collect())]
+    assert [s >= 0.7 for s in scores] == [False] * len(quoted) + [True] * len(abuse)
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_automaton_equals_plain_edit_distances():
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abc") for _ in range(n))
+    terms = {letters(rng.randrange(6, 9)): (0.99, k % 2 == 0) for k in range(12)}
+    automaton = TermAutomaton(terms)
+    for word in [letters(rng.randrange(1, 12)) for _ in range(3000)] + list(terms):
+        least = min([min(edits(word[:n], term) for n in ([len(word)] if whole else range(len(word) + 1))) for term, (_, whole) in terms.items()])
+        assert (automaton.weigh(word)[0] > 0, automaton.weigh(word)[1]) == (least <= 1, least == 0), word
+
+
 def test_rare_toxic_terms_are_learned(spark):
     texts = [prose(k, 12) + (" vermin" if k % 2 and k > 40 else " scumbag" if k % 2 else " friend") for k in range(2400)]
     terms, _ = learn_terms(table(spark, texts), spark.createDataFrame([(k, k % 2) for k in range(2400)], "doc_id long, toxic int"))
