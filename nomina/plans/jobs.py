@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nomina import config
 from nomina.functions.names import clean_name, is_valid_name
 from nomina.operators import quality
-from nomina.plans import analytics, lookups, metrics, pipeline, spelling
+from nomina.plans import analytics, lookups, metrics, pipeline, spelling, studies
 from nomina.plans.model import NameModel
 from nomina.session import has_warehouse
 from nomina.sources.store import TableStore
@@ -823,3 +823,34 @@ def stream_entry_changes(spark, base_dir):
     t, store = _model(spark, base_dir).tables, TableStore.of(spark, base_dir, "entries")
     maintain_entries(spark, t.path("entry_changes"), store).awaitTermination()
     return current_entries(t.user_entries, store)
+
+
+# ---------------------------------------------------------------- studies
+
+
+def totals_by_level(spark, base_dir):
+    """Births, distinct names and the leading forename at every level of place, gender and year."""
+    m = _model(spark, base_dir)
+    return studies.totals_by_level(m.forenames, m.countries)
+
+
+def trend_leaders(spark, base_dir):
+    """Which countries take up popular forenames first, and how far the others follow behind."""
+    return studies.trend_leaders(_model(spark, base_dir).forename_rankings)
+
+
+def forecast_counts(spark, base_dir, as_of: str = config.DEFAULT_AS_OF):
+    """Births expected for each forename in the coming year, with a backtest on the latest one."""
+    return studies.forecast_counts(_model(spark, base_dir).forenames, as_of)
+
+
+def trace_published_counts(spark, base_dir):
+    """The source files whose rows set each published forename count."""
+    m = _model(spark, base_dir)
+    return studies.trace_published_counts(m.tables.raw_forenames, m.forenames, m.tables.file_log, m.countries, m.genders, m.min_year)
+
+
+def reconcile_user_entries(spark, base_dir):
+    """Whether the published counts confirm each user entry."""
+    m = _model(spark, base_dir)
+    return studies.reconcile_entries(m.tables.user_entries, m.forenames, m.surnames, m.countries, m.genders)
