@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -44,6 +45,7 @@ REPORTING = frozenset("""
     dit disait appelé appelait écrit citation cité mot mots terme
     dijo dice llamó llamado escribió cita citó palabra palabras término
 """.split())
+_REPORTING = pa.array(sorted(REPORTING))
 WORDS_KEPT = 500_000
 
 
@@ -200,8 +202,8 @@ def _scorer(terms: tuple, fine: frozenset[str]):
                 hits = np.flatnonzero(weights[places] > 0)
                 own = np.searchsorted(offsets, hits, side="right") - 1
                 if len(hits):
-                    reported = np.fromiter((w in REPORTING for w in plain), bool, len(plain))[places]
-                    cited = _quoted(coded.dictionary.to_pylist(), places, offsets, hits, own)
+                    reported = np.asarray(pc.is_in(_plain(coded.dictionary), _REPORTING))[places]
+                    cited = _quoted(coded.dictionary, places, offsets, hits, own)
                     for back in range(1, REPORTING_WORDS + 1):
                         cited |= (hits - back >= offsets[own]) & reported[hits - back]
                     weight = weights[places[hits]] * np.where(cited, QUOTED, 1)
@@ -212,16 +214,14 @@ def _scorer(terms: tuple, fine: frozenset[str]):
     return score
 
 
-def _quoted(words: list[str], places: np.ndarray, offsets: np.ndarray, hits: np.ndarray, own: np.ndarray) -> np.ndarray:
+def _quoted(words: pa.Array, places: np.ndarray, offsets: np.ndarray, hits: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Whether each hit stands in a quotation of its text, however long.
 
     A mark at the front of a word opens a quotation and one at the end closes it, whatever the language's
     marks; one inside a word is an apostrophe. The last mark up to the hit must open and the next one close.
     """
-    front = lambda w: w[: len(w) - len(w.lstrip(MARKS))]
-    back = lambda w: w[len(w.rstrip(MARKS)) :]
-    opens = np.fromiter((any(q in front(w) for q in QUOTES) for w in words), bool, len(words))[places]
-    closes = np.fromiter((any(q in back(w) for q in QUOTES) for w in words), bool, len(words))[places]
+    opens = np.asarray(pc.match_substring_regex(words, f"^[{re.escape(MARKS)}]*[{QUOTES}]"))[places]
+    closes = np.asarray(pc.match_substring_regex(words, f"[{QUOTES}][{re.escape(MARKS)}]*$"))[places]
     at = np.arange(len(places))
     last_open = np.maximum.accumulate(np.where(opens, at, -1))[hits]
     last_close = np.append(-1, np.maximum.accumulate(np.where(closes, at, -1)))[hits]  # before the hit
