@@ -13,6 +13,7 @@ from nomina.functions.names import folded_initial
 from nomina.sources import archives, workbooks
 from nomina.sources import converters as C
 from nomina.sources import pages as P
+from nomina.sources.readers import surname_list
 
 LANDING = "file_id long, source_id string, path string, tier string, modified_at timestamp, size_bytes long, content binary"
 SHEETS = "path string, sheet string, row_idx int, cells array<string>"
@@ -123,6 +124,14 @@ def test_a_users_converter_takes_the_place_of_the_built_in_one(spark):
         C.REGISTERED.clear()
 
 
+def test_a_surname_list_is_read_from_archives_and_with_any_line_ends(spark):
+    archive = zipped(e_csv="Surname,Count\nRoy,3\n", readme_txt="Surname,Count\nNo,1\n")
+    files = [("england", "a.zip", archive), ("england", "old.csv", b"Number;Name\r5;Lee\r"), ("england", "long.csv", b"Surname,Count\nFox,4," + b"x" * 200_000),
+             ("england", "cut.zip", archive[:40] + b"\r0\n")]  # made up: an archive that broke off
+    reader = C.table_function_converter(surname_list())
+    assert converted(spark, files, converters={"england": reader}) == {("england", n, None, c, None, None) for n, c in (("Roy", "3"), ("Lee", "5"), ("Fox", "4"))}
+
+
 def test_archive_members_come_in_bounded_batches():
     blob = zipped(**{f"m{i}_csv": str(i) * 1000 for i in range(10)})
     given = pa.RecordBatch.from_pylist([{"source_id": "s", "path": p, "tier": "raw", "content": c} for p, c in (("a", blob), ("b", b"no archive"), ("c", None), ("d", blob))])
