@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from nomina.operators import marts, staging
+from nomina.operators.rules import reason_by_key
 
 RAW_FORE = "source_id string, name string, sex string, count string, rank string, year string, file_log_id long"
 RAW_SUR = "source_id string, name string, count string, rank string, year string, origin string, file_log_id long"
@@ -74,3 +75,12 @@ def test_place_join_matches_subdivision_or_iso(spark):
                                    "name string, iso_alpha2 string, country_subdivision string")
     got = sorted((r.name, r.country_id) for r in marts.resolve_country(staged, countries).collect())
     assert got == [("a", 1), ("b", 3)]
+
+
+def test_sources_with_the_same_rules_share_their_compiled_form(spark):
+    rules = staging.forename_rules(*(F.col(c) for c in ("name", "sex", "count", "year")))
+    assert str(reason_by_key(F.col("source_id"), rules, "unknown")).count("name_null") == 2  # strict and lenient sources
+    rows = spark.createDataFrame([("a", 0), ("b", 0), ("b", 1), ("c", 0), ("d", 0), (None, 0)], "key string, n int")
+    shared = [("zero", F.col("n") == 0)]
+    reasons = rows.select(reason_by_key(F.col("key"), {"a": shared, "c": [("never", F.col("n") < 0)], "b": shared}, "unknown")).collect()
+    assert [r[0] for r in reasons] == ["zero", "zero", None, None, "unknown", "unknown"]
