@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nomina import config
+from nomina.session import dealt_by
 
 
 def source_registry(spark: SparkSession, sources: Sequence[str] = config.ALL_SOURCES) -> DataFrame:
@@ -132,7 +133,7 @@ def duplicate_raw_rows(raw_forenames: DataFrame, raw_surnames: DataFrame) -> Dat
     """
     parts = []
     for df in (raw_forenames, raw_surnames):
-        groups = df.groupBy(*df.columns).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
+        groups = dealt_by(df, *df.columns).groupBy(*df.columns).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
         parts.append(groups.select("source_id", "_n"))
     dup = parts[0].unionByName(parts[1])
     return dup.groupBy("source_id").agg(
