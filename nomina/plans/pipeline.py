@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from nomina import config
 from nomina.operators import ledger, marts, quality, staging
 from nomina.plans.model import NameModel
+from nomina.session import parts_of
 from nomina.sources.store import TableStore
 
 RESULTS = "run_at timestamp, table_name string, rule string, failing_rows long"
@@ -110,7 +111,7 @@ def refresh_marts(model: NameModel, store: TableStore, kind: Kind, published: Da
     A country that has lost all its rows gives no part to put in place; then all countries are built.
     """
     def fact_of(rows: DataFrame) -> DataFrame:
-        staged = kind.dedupe(kind.staged(rows))
+        staged = kind.dedupe(staging.dealt(kind.staged(rows), parts_of(rows)))
         if kind.name == "surnames":
             return marts.surname_fact(staged, model.countries)
         return marts.forename_fact(staged, model.countries, model.genders, model.min_year)

@@ -1,9 +1,15 @@
 """Work that must not grow faster than the tables it reads. All rows are made up for the tests."""
 
+import datetime as dt
+from unittest.mock import MagicMock
+
 from pyspark.sql import functions as F
 
-from nomina.operators import quality
-from nomina.session import dealt_by
+from nomina.operators import quality, staging
+from nomina.plans.model import in_name_blocks
+from nomina.plans.spelling import suggest_repairs
+from nomina.session import dealt_by, parts_of
+from nomina.sources.store import TableStore
 
 
 def test_parts_of_a_larger_table_are_no_larger(spark):
@@ -17,3 +23,22 @@ def test_repeated_rows_are_counted_after_they_are_dealt_out(spark):
     assert [tuple(r) for r in found.collect()] == [("ssa", 2, 3)]
     plan = quality.duplicate_raw_rows(rows, rows)._jdf.queryExecution().sparkPlan().toString()
     assert "REPARTITION_BY_COL" in plan
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_more_rows_are_staged_in_more_parts(spark):
+    assert parts_of(spark.range(1000), rows_each=50) == 20 and parts_of(spark.range(1), rows_each=50) == spark.sparkContext.defaultParallelism
+
+
+def test_parts_are_written_without_a_sort(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen, rows = spark.conf.get(setting), [], MagicMock()
+    rows.write.mode().option().partitionBy().parquet.side_effect = lambda path: seen.append(int(spark.conf.get(setting)))
+    store = TableStore(spark, str(tmp_path))
+    store.replace_parts("t", rows, "source_id")
+    assert seen[0] >= 13 and spark.conf.get(setting) == before
+    stored = store.replace_parts("u", spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "n int, source_id string").coalesce(1), "source_id")
+    assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b"), (3, "a")]
