@@ -33,6 +33,14 @@ def test_more_rows_are_staged_in_more_parts(spark):
     assert parts_of(spark.range(1000), rows_each=50) == 20 and parts_of(spark.range(1), rows_each=50) == spark.sparkContext.defaultParallelism
 
 
+def test_forenames_are_grouped_after_they_are_dealt_out(spark):
+    rows = [("ssa", "ann", "F", "3", "2001"), ("ssa", "Ann", "F", "5", "2001"), ("cso_girls", "Ann", "f", "", "2001"), ("ons", "Bo", "M", "4", "2002")]
+    raw = spark.createDataFrame([(*r, None, None) for r in rows], "source_id string, name string, sex string, count string, year string, rank string, file_log_id long")
+    dealt = staging.stage_forenames(raw, parts=3)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, staging.stage_forenames(raw).collect())) and dealt.count() == 3
+    assert _plan(dealt).count("REPARTITION_BY_NUM") == 2
+
+
 def test_parts_are_written_without_a_sort(spark, tmp_path):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before, seen, rows = spark.conf.get(setting), [], MagicMock()
