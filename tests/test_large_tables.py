@@ -41,6 +41,19 @@ def test_forenames_are_grouped_after_they_are_dealt_out(spark):
     assert _plan(dealt).count("REPARTITION_BY_NUM") == 2
 
 
+def test_surnames_are_grouped_after_they_are_dealt_out(spark):
+    rows = [("england", "SMITH", "3", "2014"), ("england", "Smith", "5", "2014"), ("ni", "Smith", None, None), ("census", "Smith", "7", "2010")]
+    raw = spark.createDataFrame([(*r, None, None, None) for r in rows], "source_id string, name string, count string, year string, rank string, origin string, file_log_id long")
+    dealt = staging.stage_surnames(raw, parts=3)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, staging.stage_surnames(raw).collect()))
+    assert sorted(r["count"] for r in dealt.collect()) == [1, 7, 8] and _plan(dealt).count("REPARTITION_BY_NUM") == 2
+
+
+def test_blocks_are_sorted_once(spark):
+    fact = spark.createDataFrame([("Bo", dt.date(2001, 1, 1)), ("Ann", dt.date(2001, 1, 1))], "name string, year date")
+    assert "Sort [block#" in _plan(in_name_blocks(fact)) and _plan(in_name_blocks(fact)).count("Sort [") == 1
+
+
 def test_parts_are_written_without_a_sort(spark, tmp_path):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before, seen, rows = spark.conf.get(setting), [], MagicMock()
