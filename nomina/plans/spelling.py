@@ -48,11 +48,11 @@ def suggest_repairs(rejected: DataFrame, fact: DataFrame) -> DataFrame:
     """
     bad = rejected.filter("rejection_reason = 'name_invalid_chars'").groupBy("raw_name").agg(F.count("*").alias("rejected_rows"))
     names = _totals(fact).filter(is_valid_name(F.trim("name"))).withColumn("known", F.lower("name"))
-    longest = names.select(F.max(F.length("known"))).scalar()
-    asked = bad.select("raw_name", F.lower(F.trim("raw_name")).alias("text")).filter(F.length("text") <= longest + 1)
-    asked = asked.withColumn("key", F.explode(_one_edit_keys(F.col("text"))))
+    longest = names.agg(F.max(F.length("known")).alias("longest"))
+    asked = bad.withColumn("text", F.lower(F.trim("raw_name"))).crossJoin(F.broadcast(longest))
+    keys = F.when(F.length("text") <= F.col("longest") + 1, _one_edit_keys(F.col("text")))
+    asked = asked.select("raw_name", "rejected_rows", "text", F.explode_outer(keys).alias("key"))
     offered = names.withColumn("key", F.explode(_one_edit_keys(F.col("known"))))
-    near = asked.join(offered, "key").filter(F.levenshtein("text", "known") == 1)
-    best = near.groupBy("raw_name").agg(F.min_by(F.struct("name", "total"), _most_common_first()).alias("best"))
-    return bad.join(best, "raw_name", "left").select("raw_name", "rejected_rows", F.col("best.name").alias("suggestion"),
-                                                     F.col("best.total").alias("total_count"))
+    order = F.when(F.levenshtein("text", "known") == 1, _most_common_first())  # NULL, and so passed over, for all other names
+    best = asked.join(offered, "key", "left").groupBy("raw_name", "rejected_rows").agg(F.min_by(F.struct("name", "total"), order).alias("best"))
+    return best.select("raw_name", "rejected_rows", F.col("best.name").alias("suggestion"), F.col("best.total").alias("total_count"))

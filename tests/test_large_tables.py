@@ -63,3 +63,10 @@ def test_parts_are_written_without_a_sort(spark, tmp_path):
     assert seen[0] >= 13 and spark.conf.get(setting) == before
     stored = store.replace_parts("u", spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "n int, source_id string").coalesce(1), "source_id")
     assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b"), (3, "a")]
+
+
+def test_rejected_rows_are_judged_once_for_their_repairs(spark):
+    rejected = spark.createDataFrame([("Ann4", "name_invalid_chars")], "raw_name string, rejection_reason string")
+    found = suggest_repairs(rejected, spark.createDataFrame([("Ann", 3)], "name string, count long"))
+    assert [tuple(r) for r in found.collect()] == [("Ann4", 1, "Ann", 3)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("name_invalid_chars") == 1
