@@ -65,6 +65,12 @@ def test_parts_are_written_without_a_sort(spark, tmp_path):
     assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b"), (3, "a")]
 
 
+def test_tasks_put_their_own_csv_files_in_place(spark, tmp_path):
+    rows = MagicMock()
+    TableStore(spark, str(tmp_path)).write_csv("t", rows, "path")
+    rows.write.mode().option.assert_called_with("mapreduce.fileoutputcommitter.algorithm.version", "2")
+
+
 def test_rejected_rows_are_judged_once_for_their_repairs(spark):
     rejected = spark.createDataFrame([("Ann4", "name_invalid_chars")], "raw_name string, rejection_reason string")
     found = suggest_repairs(rejected, spark.createDataFrame([("Ann", 3)], "name string, count long"))
